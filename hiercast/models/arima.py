@@ -1,0 +1,207 @@
+"""ARIMA models.
+
+``arima_default`` is ARIMA(0,0,0) with a mean: the forecast is the series
+mean.  ``auto_arima`` searches seasonal ARIMA orders stepwise by AICc
+(Hyndman and Khandakar 2008): the differencing orders come from a KPSS test
+and a seasonal-strength test, and each candidate order is estimated by the
+Hannan-Rissanen two-stage regression (a long autoregression gives residual
+estimates, then one least-squares fit on lagged values and lagged
+residuals), which needs no iterative optimizer.  Seasonal terms enter as
+additive seasonal lags.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from hiercast.models.decompose import iterative_season
+
+MAX_P, MAX_Q, MAX_SP, MAX_SQ = 5, 5, 2, 2
+
+
+def arima_default(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, list[str]]:
+    """ARIMA(0,0,0) with mean: every step forecasts the series mean."""
+    return np.repeat(y.mean(axis=1, keepdims=True), h, axis=1), ["ARIMA(0,0,0)"] * y.shape[0]
+
+
+def kpss_stat(x: np.ndarray) -> float:
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(3 * np.sqrt(n) / 13)
+    gamma0 = (e * e).sum() / n
+    lr = gamma0
+    for k in range(1, lags + 1):
+        lr += 2 * (1 - k / (lags + 1)) * (e[k:] * e[:-k]).sum() / n
+    return float((s * s).sum() / (n * n * lr)) if lr > 0 else 0.0
+
+
+def choose_d(x: np.ndarray, max_d: int = 2) -> int:
+    d = 0
+    while d < max_d and len(x) > 10 and kpss_stat(x) > 0.463:
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def choose_seasonal_d(x: np.ndarray, m: int) -> int:
+    if m < 2 or len(x) < 3 * m:
+        return 0
+    season, adjusted = iterative_season(x[None, :], m)
+    remainder = adjusted[0] - np.convolve(adjusted[0], np.ones(m) / m, mode="same")
+    var_r = remainder[m:-m].var()
+    var_sr = (season[0] + remainder)[m:-m].var()
+    strength = max(0.0, 1 - var_r / var_sr) if var_sr > 0 else 0.0
+    return int(strength > 0.64)
+
+
+def _difference(x: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
+    for _ in range(sd):
+        x = x[m:] - x[:-m]
+    for _ in range(d):
+        x = np.diff(x)
+    return x
+
+
+def _lag_matrix(w: np.ndarray, resid: np.ndarray, p, q, sp, sq, m, const):
+    lags_y = list(range(1, p + 1)) + [m * k for k in range(1, sp + 1)]
+    lags_e = list(range(1, q + 1)) + [m * k for k in range(1, sq + 1)]
+    start = max(lags_y + lags_e + [0])
+    n = len(w)
+    cols = [w[start - k : n - k] for k in lags_y] + [resid[start - k : n - k] for k in lags_e]
+    if const:
+        cols.append(np.ones(n - start))
+    x = np.column_stack(cols) if cols else np.zeros((n - start, 0))
+    return x, w[start:], lags_y, lags_e
+
+
+def _fit_order(w, p, q, sp, sq, m, const):
+    n = len(w)
+    long_k = min(max(p, q, sp * m, sq * m, 1) + 5, max(n // 4, 1))
+    if q + sq > 0:
+        xa = np.column_stack([w[long_k - k : n - k] for k in range(1, long_k + 1)] + [np.ones(n - long_k)])
+        coef, *_ = np.linalg.lstsq(xa, w[long_k:], rcond=None)
+        resid = np.zeros(n)
+        resid[long_k:] = w[long_k:] - xa @ coef
+    else:
+        resid = np.zeros(n)
+    x, target, lags_y, lags_e = _lag_matrix(w, resid, p, q, sp, sq, m, const)
+    if len(target) <= x.shape[1] + 2:
+        return None
+    if x.shape[1]:
+        coef, *_ = np.linalg.lstsq(x, target, rcond=None)
+        fitted = x @ coef
+    else:
+        coef = np.zeros(0)
+        fitted = np.zeros_like(target)
+    e = target - fitted
+    sigma2 = (e * e).mean()
+    k = x.shape[1] + 1
+    n_eff = len(target)
+    if sigma2 <= 0 or n_eff - k - 1 <= 0:
+        aicc = -np.inf if sigma2 <= 0 else np.inf
+    else:
+        aicc = n_eff * np.log(sigma2) + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
+    resid_full = np.zeros(n)
+    resid_full[n - len(e) :] = e
+    return aicc, coef, lags_y, lags_e, resid_full
+
+
+def _forecast_w(w, resid, coef, lags_y, lags_e, const, h):
+    w_ext = list(w)
+    e_ext = list(resid)
+    out = []
+    for _ in range(h):
+        v = 0.0
+        j = 0
+        for k in lags_y:
+            v += coef[j] * w_ext[-k]
+            j += 1
+        for k in lags_e:
+            v += coef[j] * e_ext[-k]
+            j += 1
+        if const:
+            v += coef[j]
+        w_ext.append(v)
+        e_ext.append(0.0)
+        out.append(v)
+    return np.array(out)
+
+
+def _undifference(x: np.ndarray, fc_w: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
+    levels = [x]
+    for _ in range(sd):
+        levels.append(levels[-1][m:] - levels[-1][:-m])
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    fc = fc_w
+    for level_index in range(len(levels) - 2, -1, -1):
+        base = levels[level_index]
+        seasonal_step = level_index < sd
+        lag = m if seasonal_step else 1
+        hist = list(base)
+        out = []
+        for v in fc:
+            nxt = v + hist[-lag]
+            hist.append(nxt)
+            out.append(nxt)
+        fc = np.array(out)
+    return fc
+
+
+def auto_arima_one(x: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
+    if len(x) < 8 or np.all(x == x[0]):
+        return np.repeat(x[-1], h), "ARIMA(0,0,0)"
+    sd = choose_seasonal_d(x, m) if m > 1 else 0
+    d = choose_d(_difference(x, 0, sd, m))
+    w = _difference(x, d, sd, m)
+    const = d + sd < 2
+    seasonal = m > 1 and len(w) > 3 * m
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    cache: dict = {}
+
+    def score(order):
+        p, q, sp, sq = order
+        if not seasonal:
+            sp, sq = 0, 0
+            order = (p, q, 0, 0)
+        if order in cache:
+            return cache[order]
+        if not (0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= sp <= MAX_SP and 0 <= sq <= MAX_SQ):
+            return None
+        res = _fit_order(w, p, q, sp, sq, m, const)
+        cache[order] = res
+        return res
+
+    best_order, best = None, None
+    for o in starts:
+        r = score(o)
+        if r is not None and (best is None or r[0] < best[0]):
+            best_order, best = (o if seasonal else (o[0], o[1], 0, 0)), r
+    improved = True
+    while improved and best is not None:
+        improved = False
+        p, q, sp, sq = best_order
+        for dp, dq, dsp, dsq in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (1, 1, 0, 0), (-1, -1, 0, 0),
+                                 (0, 0, 1, 0), (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1)]:
+            o = (p + dp, q + dq, sp + dsp, sq + dsq)
+            r = score(o)
+            if r is not None and r[0] < best[0] - 1e-9:
+                best_order, best, improved = (o if seasonal else (o[0], o[1], 0, 0)), r, True
+    if best is None:
+        return np.repeat(x[-1], h), "ARIMA(0,0,0)"
+    _, coef, lags_y, lags_e, resid = best
+    fc_w = _forecast_w(w, resid, coef, lags_y, lags_e, const, h)
+    fc = _undifference(x, fc_w, d, sd, m)
+    p, q, sp, sq = best_order
+    name = f"ARIMA({p},{d},{q})" + (f"({sp},{sd},{sq})[{m}]" if seasonal else "")
+    return fc, name
+
+
+def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, list[str]]:
+    out, names = [], []
+    for row in y:
+        fc, name = auto_arima_one(row.astype(float), h, m)
+        out.append(fc)
+        names.append(name)
+    return np.vstack(out), names

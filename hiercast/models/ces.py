@@ -1,0 +1,75 @@
+"""Complex exponential smoothing (Svetunkov, Kourentzes and Ord 2022).
+
+The level ``l`` and its complex companion ``c`` evolve with a complex
+smoothing parameter ``a0 + i a1``:
+
+    y_t = l_(t-1) + e_t
+    l_t = l_(t-1) - (1 - a1) c_(t-1) + (a0 - a1) e_t
+    c_t = l_(t-1) + (1 - a0) c_(t-1) + (a0 + a1) e_t
+
+The simple seasonal form runs the same recursion on states ``m`` steps back.
+``auto_ces`` fits the non-seasonal and the seasonal form on a parameter grid
+and keeps the one with the lower AICc.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+GRID = np.array([(a0, a1) for a0 in np.linspace(0.9, 1.9, 11) for a1 in np.linspace(0.7, 1.5, 9)])
+
+
+def _run(y: np.ndarray, lag: int, a0: np.ndarray, a1: np.ndarray, h: int):
+    s_count, t_count = y.shape
+    k = a0.shape[1]
+    # States for the last ``lag`` periods; each period's state is updated every ``lag`` steps.
+    level = np.repeat(y[:, :lag].mean(axis=1, keepdims=True)[:, :, None], k, axis=2).repeat(1, axis=1)
+    level = np.repeat(y[:, None, :lag].transpose(0, 2, 1), k, axis=2) if lag > 1 else np.repeat(y[:, :1, None], k, axis=2)
+    comp = level.copy()
+    sse = np.zeros((s_count, k))
+    with np.errstate(all="ignore"):
+        for t in range(t_count):
+            j = t % lag
+            lv, cv = level[:, j, :], comp[:, j, :]
+            e = y[:, t][:, None] - lv
+            sse += e * e
+            level[:, j, :] = lv - (1 - a1) * cv + (a0 - a1) * e
+            comp[:, j, :] = lv + (1 - a0) * cv + (a0 + a1) * e
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    pick = np.argmin(sse, axis=1)
+    idx = np.arange(s_count)
+    lv, cv = level[idx, :, pick], comp[idx, :, pick]
+    b0, b1 = a0[idx, pick][:, None], a1[idx, pick][:, None]
+    fc = np.empty((s_count, h))
+    with np.errstate(all="ignore"):
+        for step in range(h):
+            j = (t_count + step) % lag
+            l_prev, c_prev = lv[:, j].copy(), cv[:, j].copy()
+            fc[:, step] = l_prev
+            lv[:, j] = l_prev - (1 - b1[:, 0]) * c_prev
+            cv[:, j] = l_prev + (1 - b0[:, 0]) * c_prev
+    return fc, sse[idx, pick]
+
+
+def _aicc(sse: np.ndarray, n: int, k: int) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        denom = n - k - 1
+        return n * np.log(np.maximum(sse, 1e-300) / n) + 2 * k + (2 * k * (k + 1) / denom if denom > 0 else np.inf)
+
+
+def auto_ces(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, list[str]]:
+    s_count, t_count = y.shape
+    if t_count < 3:
+        return np.repeat(y[:, -1:], h, axis=1), ["Naive"] * s_count
+    a0 = np.broadcast_to(GRID[None, :, 0], (s_count, len(GRID)))
+    a1 = np.broadcast_to(GRID[None, :, 1], (s_count, len(GRID)))
+    fc_n, sse_n = _run(y, 1, a0, a1, h)
+    fits = [(fc_n, _aicc(sse_n, t_count, 4), "CES(N)")]
+    if m > 1 and t_count >= 3 * m:
+        fc_s, sse_s = _run(y, m, a0, a1, h)
+        fits.append((fc_s, _aicc(sse_s, t_count, 2 + 2 * m), "CES(S)"))
+    aicc = np.stack([f[1] for f in fits])
+    aicc = np.where(np.isfinite(aicc), aicc, np.inf)
+    best = np.argmin(aicc, axis=0)
+    fc = np.stack([f[0] for f in fits])[best, np.arange(s_count)]
+    return fc, [fits[b][2] for b in best]

@@ -1,0 +1,81 @@
+"""Seasonality test and classical / loess-free seasonal decompositions."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def acf(y: np.ndarray, max_lag: int) -> np.ndarray:
+    """Sample autocorrelations ``(S, max_lag)`` at lags 1..max_lag."""
+    x = y - y.mean(axis=1, keepdims=True)
+    denom = (x * x).sum(axis=1)
+    denom = np.where(denom == 0, 1.0, denom)
+    return np.stack([(x[:, k:] * x[:, :-k]).sum(axis=1) / denom for k in range(1, max_lag + 1)], axis=1)
+
+
+def seasonal_test(y: np.ndarray, m: int) -> np.ndarray:
+    """90 % test of seasonality at lag ``m`` from the autocorrelations."""
+    s_count, t_count = y.shape
+    if m < 2 or t_count < 2 * m:
+        return np.zeros(s_count, dtype=bool)
+    r = acf(y, m)
+    limit = 1.645 * np.sqrt((1 + 2 * (r[:, : m - 1] ** 2).sum(axis=1)) / t_count)
+    return np.abs(r[:, m - 1]) > limit
+
+
+def centered_ma(y: np.ndarray, m: int) -> np.ndarray:
+    """Centered moving average of order ``m`` (2 x m for even m); NaN at the ends."""
+    s_count, t_count = y.shape
+    weights = np.ones(m) / m if m % 2 else np.r_[0.5, np.ones(m - 1), 0.5] / m
+    width = len(weights)
+    out = np.full((s_count, t_count), np.nan)
+    if t_count >= width:
+        c = np.stack([np.convolve(row, weights, mode="valid") for row in y])
+        half = width // 2
+        out[:, half : half + c.shape[1]] = c
+    return out
+
+
+def seasonal_indices(y: np.ndarray, m: int, multiplicative: np.ndarray) -> np.ndarray:
+    """Per series, ``m`` seasonal indices (position ``t % m``) from a classical decomposition."""
+    trend = centered_ma(y, m)
+    with np.errstate(all="ignore"):
+        ratio = np.where(multiplicative[:, None], y / trend, y - trend)
+    idx = np.empty((y.shape[0], m))
+    for j in range(m):
+        idx[:, j] = np.nanmean(ratio[:, j::m], axis=1)
+    idx = np.where(np.isfinite(idx), idx, np.where(multiplicative[:, None], 1.0, 0.0))
+    mean = idx.mean(axis=1, keepdims=True)
+    return np.where(multiplicative[:, None], idx / np.where(mean == 0, 1.0, mean), idx - mean)
+
+
+def iterative_season(y: np.ndarray, m: int, passes: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Additive seasonal component and seasonally adjusted series.
+
+    Trend by centered moving averages, season by per-position means of the
+    detrended series, refined over ``passes`` (a moving-average stand-in for
+    loess smoothing).
+    """
+    adjusted = y.copy()
+    season = np.zeros_like(y)
+    for _ in range(passes):
+        trend = centered_ma(adjusted, m)
+        trend = np.where(np.isnan(trend), _edge_fill(trend), trend)
+        detrended = y - trend
+        idx = np.stack([np.nanmean(detrended[:, j::m], axis=1) for j in range(m)], axis=1)
+        idx -= idx.mean(axis=1, keepdims=True)
+        season = idx[:, np.arange(y.shape[1]) % m]
+        adjusted = y - season
+    return season, adjusted
+
+
+def _edge_fill(trend: np.ndarray) -> np.ndarray:
+    out = trend.copy()
+    for row in out:
+        ok = np.flatnonzero(~np.isnan(row))
+        if ok.size:
+            row[: ok[0]] = row[ok[0]]
+            row[ok[-1] + 1 :] = row[ok[-1]]
+        else:
+            row[:] = 0.0
+    return out

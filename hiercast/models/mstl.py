@@ -1,0 +1,30 @@
+"""Seasonal-trend decomposition forecasts.
+
+The series is split into a seasonal component and a seasonally adjusted
+remainder (:func:`hiercast.models.decompose.iterative_season`).  The
+adjusted series is forecast with non-seasonal automatic exponential
+smoothing and the last full season of the seasonal component is repeated on
+top (Bandara et al. 2021 use loess for the split; moving averages stand in
+for it here).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from hiercast.models import ets
+from hiercast.models.decompose import iterative_season
+
+
+def mstl(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, list[str]]:
+    s_count, t_count = y.shape
+    if m < 2 or t_count < 2 * m:
+        fc, names = ets.choose([ets.fit_form(y, h, t, "N", 1) for t in ("N", "A", "Ad")]) if t_count >= 4 else (
+            np.repeat(y[:, -1:], h, axis=1), ["Naive"] * s_count)
+        return fc, [f"MSTL(trend={n})" for n in names]
+    season, adjusted = iterative_season(y, m)
+    fits = [ets.fit_form(adjusted, h, t, "N", 1) for t in ("N", "A", "Ad")]
+    trend_fc, names = ets.choose(fits)
+    last = season[:, t_count - m :]
+    pos = (np.arange(h)) % m
+    return trend_fc + last[:, pos], [f"MSTL(trend={n})" for n in names]

@@ -1,0 +1,135 @@
+"""Theta methods: standard, optimized, dynamic and dynamic optimized.
+
+After a multiplicative (or, for non-positive series, additive) seasonal
+adjustment when a 90 % seasonality test passes, the adjusted series is
+smoothed with simple exponential smoothing and a drift from the linear trend
+is added, weighted by ``1 - 1/theta`` (Assimakopoulos and Nikolopoulos 2000;
+Hyndman and Billah 2003).  The dynamic variants update the trend line with
+every observation (Fiorucci et al. 2016).  The optimized variants fit
+``theta >= 1``; the standard ones fix ``theta = 2``.  The smoothing weight is
+chosen on a grid by the one-step squared error.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from hiercast.models.decompose import seasonal_indices, seasonal_test
+
+ALPHAS = np.linspace(0.02, 0.98, 40)
+
+
+def _adjust(y: np.ndarray, m: int):
+    s_count, t_count = y.shape
+    seasonal = seasonal_test(y, m) if m > 1 else np.zeros(s_count, dtype=bool)
+    positive = np.all(y > 0, axis=1)
+    idx = np.where(positive[:, None], 1.0, 0.0) * np.ones((s_count, max(m, 1)))
+    if seasonal.any():
+        found = seasonal_indices(y, m, positive)
+        idx = np.where(seasonal[:, None], found, idx)
+    pos = np.arange(t_count) % max(m, 1)
+    with np.errstate(all="ignore"):
+        x = np.where(positive[:, None], y / idx[:, pos], y - idx[:, pos])
+    return x, idx, positive
+
+
+def _reseason(fc: np.ndarray, idx: np.ndarray, positive: np.ndarray, t_count: int, m: int) -> np.ndarray:
+    pos = (t_count + np.arange(fc.shape[1])) % max(m, 1)
+    return np.where(positive[:, None], fc * idx[:, pos], fc + idx[:, pos])
+
+
+def _trend_terms(x: np.ndarray, dynamic: bool):
+    """Intercept A and slope B of the OLS trend line: running (dynamic) or full sample."""
+    s_count, t_count = x.shape
+    t = np.arange(1, t_count + 1, dtype=float)
+    if not dynamic:
+        tm = t.mean()
+        b = ((x - x.mean(axis=1, keepdims=True)) * (t - tm)).sum(axis=1) / ((t - tm) ** 2).sum()
+        a = x.mean(axis=1) - b * tm
+        return np.repeat(a[:, None], t_count, axis=1), np.repeat(b[:, None], t_count, axis=1)
+    cx = np.cumsum(x, axis=1)
+    ctx = np.cumsum(x * t, axis=1)
+    n = t
+    sum_t = n * (n + 1) / 2
+    sum_t2 = n * (n + 1) * (2 * n + 1) / 6
+    with np.errstate(all="ignore"):
+        denom = n * sum_t2 - sum_t**2
+        b = np.where(denom > 0, (n * ctx - sum_t * cx) / np.where(denom > 0, denom, 1.0), 0.0)
+        a = cx / n - b * (n + 1) / 2
+    return a, b
+
+
+def _fit(x: np.ndarray, h: int, dynamic: bool, optimize: bool):
+    """Returns forecasts ``(S, h)`` and in-sample MSE ``(S,)`` for the adjusted series."""
+    s_count, t_count = x.shape
+    a_t, b_t = _trend_terms(x, dynamic)
+    k = len(ALPHAS)
+    alpha = np.broadcast_to(ALPHAS[None, :], (s_count, k))
+    level = np.repeat(x[:, :1], k, axis=1)
+    # Fitted value for time t uses information up to t - 1 (n = t observations, t >= 1).
+    drift_sq = np.zeros((s_count, k))
+    cross = np.zeros((s_count, k))
+    base_sse = np.zeros((s_count, k))
+    with np.errstate(all="ignore"):
+        for t in range(1, t_count):
+            n = t
+            decay = (1 - alpha) ** n
+            if dynamic:
+                d = decay * a_t[:, t - 1][:, None] + ((1 - (1 - alpha) ** (n + 1)) / alpha) * b_t[:, t - 1][:, None]
+            else:
+                d = ((1 - decay) / alpha) * b_t[:, 0][:, None]
+            r = x[:, t][:, None] - level
+            cross += r * d
+            drift_sq += d * d
+            base_sse += r * r
+            level = level + alpha * (x[:, t][:, None] - level)
+        if optimize:
+            c = np.clip(np.where(drift_sq > 0, cross / np.where(drift_sq > 0, drift_sq, 1.0), 0.0), 0.0, 0.99)
+        else:
+            c = np.full((s_count, k), 0.5)
+        sse = base_sse - 2 * c * cross + c * c * drift_sq
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    pick = np.argmin(sse, axis=1)
+    idx = np.arange(s_count)
+    al, lv, cc = alpha[idx, pick], level[idx, pick], c[idx, pick]
+    steps = np.arange(1, h + 1)[None, :]
+    n = t_count
+    with np.errstate(all="ignore"):
+        if dynamic:
+            drift = ((1 - al) ** n * a_t[:, -1])[:, None] + ((steps - 1) + ((1 - (1 - al) ** (n + 1)) / al)[:, None]) * b_t[:, -1][:, None]
+        else:
+            drift = b_t[:, 0][:, None] * ((steps - 1) + (1 / al)[:, None] - ((1 - al) ** n / al)[:, None])
+    fc = lv[:, None] + cc[:, None] * drift
+    return fc, sse[idx, pick] / max(t_count - 1, 1)
+
+
+VARIANTS = {
+    "Theta": (False, False),
+    "OptimizedTheta": (False, True),
+    "DynamicTheta": (True, False),
+    "DynamicOptimizedTheta": (True, True),
+}
+
+
+def theta(y: np.ndarray, h: int, m: int, variant: str = "Theta") -> tuple[np.ndarray, list[str]]:
+    s_count, t_count = y.shape
+    if t_count < 3:
+        return np.repeat(y[:, -1:], h, axis=1), ["Naive"] * s_count
+    x, idx, positive = _adjust(y, m)
+    dynamic, optimize = VARIANTS[variant]
+    fc, _ = _fit(x, h, dynamic, optimize)
+    return _reseason(fc, idx, positive, t_count, m), [variant] * s_count
+
+
+def auto_theta(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, list[str]]:
+    """The theta variant with the lowest in-sample one-step MSE, per series."""
+    s_count, t_count = y.shape
+    if t_count < 3:
+        return np.repeat(y[:, -1:], h, axis=1), ["Naive"] * s_count
+    x, idx, positive = _adjust(y, m)
+    names = list(VARIANTS)
+    fits = [_fit(x, h, *VARIANTS[n]) for n in names]
+    mse = np.stack([f[1] for f in fits])
+    best = np.argmin(mse, axis=0)
+    fc = np.stack([f[0] for f in fits])[best, np.arange(s_count)]
+    return _reseason(fc, idx, positive, t_count, m), [names[b] for b in best]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hiercast.functions import frequency
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
+from hiercast.operators.forecast import fit_forecast
 from hiercast.operators.quantiles import approx_median, to_long
 from hiercast.sources import tables
 from hiercast.sources.store import materialize
@@ -280,6 +281,82 @@ def forecast_seasonal_naive_production(spark: SparkSession, data_dir: str) -> Da
     return baselines.stamp_cutoff(fcst, []).select("unique_id", "ds", "y_hat", "cutoff")
 
 
+def _model_folds(r: Retail, model: str, season: int = SEASON):
+    _, _, train = _folds(r)
+    return fit_forecast(train, model, HORIZON, season, FREQ)
+
+
+def forecast_folds(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """Forecasts of ``model`` (season 7, 28 days) for every node and fold."""
+    fcst = _model_folds(Retail.load(spark, data_dir), model)
+    return fcst.select("lag", "unique_id", "ds", "y_hat", "cutoff", "model")
+
+
+def forecast_auto_ets_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic exponential smoothing (lowest AICc form), per node and fold."""
+    return forecast_folds(spark, data_dir, "AutoETS")
+
+
+def forecast_holt_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holt linear-trend smoothing, per node and fold."""
+    return forecast_folds(spark, data_dir, "Holt")
+
+
+def forecast_holt_winters_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holt-Winters additive trend and weekly season, per node and fold."""
+    return forecast_folds(spark, data_dir, "HoltWinters")
+
+
+def forecast_seasonal_smoothing_optimized_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple smoothing per weekday position with fitted weights, per node and fold."""
+    return forecast_folds(spark, data_dir, "SeasonalExponentialSmoothingOptimized")
+
+
+def forecast_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard theta method, per node and fold."""
+    return forecast_folds(spark, data_dir, "Theta")
+
+
+def forecast_optimized_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optimized theta method, per node and fold."""
+    return forecast_folds(spark, data_dir, "OptimizedTheta")
+
+
+def forecast_dynamic_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic theta method, per node and fold."""
+    return forecast_folds(spark, data_dir, "DynamicTheta")
+
+
+def forecast_dynamic_optimized_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic optimized theta method, per node and fold."""
+    return forecast_folds(spark, data_dir, "DynamicOptimizedTheta")
+
+
+def forecast_auto_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best theta variant by in-sample fit, per node and fold."""
+    return forecast_folds(spark, data_dir, "AutoTheta")
+
+
+def forecast_auto_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA with stepwise order search, per node and fold."""
+    return forecast_folds(spark, data_dir, "AutoARIMA")
+
+
+def forecast_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA with the default order (a mean model), per node and fold."""
+    return forecast_folds(spark, data_dir, "ARIMA")
+
+
+def forecast_auto_ces_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complex exponential smoothing with automatic seasonal form, per node and fold."""
+    return forecast_folds(spark, data_dir, "AutoCES")
+
+
+def forecast_mstl_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-trend decomposition with a smoothing trend forecast, per node and fold."""
+    return forecast_folds(spark, data_dir, "MSTL")
+
+
 def _actuals_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Panel rows after the earliest cut: the only actuals a forecast can meet."""
     first_cut = cutoffs.agg(F.min("train_end")).scalar()

@@ -57,3 +57,33 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hiercast`` importable in Python workers (once per application).
+
+    Grouped-map tasks unpickle functions of this package, so executors need
+    it on their path.  The package is zipped on the driver and distributed
+    with ``addPyFile``; when workers can already import it (an installed
+    package), nothing is shipped.
+    """
+    import zipfile
+
+    import hiercast
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(hiercast.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="hiercast-pkg-"), "hiercast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
