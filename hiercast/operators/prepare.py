@@ -217,18 +217,48 @@ def unpivot_unit_sales(wide: DataFrame) -> DataFrame:
     return unpivot_days(packed, day_numbers(wide), ["unique_id", "item_id", "store_id"])
 
 
-def prepare_sales(wide: DataFrame, calendar: DataFrame, prices: DataFrame, series: DataFrame | None = None) -> DataFrame:
+def restated_units(valid: DataFrame, corrections: DataFrame, numbers: list[int], keep: list[str]) -> DataFrame:
+    """Unpivot valid packed rows, replacing corrected days by their winning units.
+
+    ``corrections`` holds ``id`` and ``_fix``, a map from day number to
+    ``struct<u>`` (see :func:`hiercast.operators.restatements.correction_maps`).
+    Adds ``restated``.
+    """
+    fixed = valid.join(corrections, "id", "left")
+    long = unpivot_days(fixed, numbers, [*keep, "_fix"])
+    hit = F.coalesce(F.map_contains_key("_fix", F.col("i")), F.lit(False))
+    return long.select(
+        *keep,
+        "i",
+        F.when(hit, F.col("_fix")[F.col("i")]["u"]).otherwise(F.col("unit_sales")).alias("unit_sales"),
+        hit.alias("restated"),
+    )
+
+
+def prepare_sales(
+    wide: DataFrame,
+    calendar: DataFrame,
+    prices: DataFrame,
+    series: DataFrame | None = None,
+    corrections: DataFrame | None = None,
+) -> DataFrame:
     """Long daily table of the valid series with calendar fields, price and revenue.
 
     ``series`` optionally restricts the series (a DataFrame with
     ``unique_id``); it is applied before the unpivot, so dropped series are
-    never reshaped.  The labels are carried along for the hierarchy.
+    never reshaped.  ``corrections`` (per-id maps of restated days) replace
+    units before revenue is computed.  The labels are carried along for the
+    hierarchy.
     """
     valid = valid_wide_rows(pack_days(wide))
     if series is not None:
         valid = valid.join(series.select("unique_id"), "unique_id", "left_semi")
     with_prices = valid.join(series_price_maps(prices), ["store_id", "item_id"], "left")
-    long = unpivot_days(with_prices, day_numbers(wide), ["unique_id", *LABEL_COLUMNS, "_prices"])
+    keep = ["unique_id", *LABEL_COLUMNS, "_prices"]
+    if corrections is None:
+        long = unpivot_days(with_prices, day_numbers(wide), keep)
+    else:
+        long = restated_units(with_prices, corrections, day_numbers(wide), keep).drop("restated")
     cal = clean_calendar(calendar)
     extra = [c for c in cal.columns if c not in ("i", "date", "wm_yr_wk")]
     joined = long.join(F.broadcast(cal), "i", "left")

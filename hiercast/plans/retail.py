@@ -517,3 +517,21 @@ def approx_series_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def frequency_for(freq: str) -> str:
     return frequency.check_freq(freq)
+
+
+def backtest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resumable backtest pipeline with the naive model, daily, lags 28 and 35, 28 days."""
+    from hiercast.plans.pipeline import run_backtest
+    from hiercast.session import run_dir
+
+    out = run_backtest(spark, data_dir, run_dir(spark, "backtest"), FREQ, LAGS, HORIZON, SEASON, "Naive")
+    return out.select("lag", "unique_id", *metrics.METRICS)
+
+
+def backtest_end_to_end_auto_ets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed backtest: the pipeline with automatic exponential smoothing, season 7."""
+    from hiercast.plans.pipeline import run_backtest
+    from hiercast.session import run_dir
+
+    out = run_backtest(spark, data_dir, run_dir(spark, "backtest"), FREQ, LAGS, HORIZON, SEASON, "AutoETS")
+    return out.select("lag", "unique_id", *metrics.METRICS)
