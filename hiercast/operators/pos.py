@@ -1,10 +1,9 @@
 """Point-of-sale line feed: dedup, lateness and daily/hourly panels.
 
-A line counts once, at its earliest delivery, and only when that delivery
-arrived within ``late_hours`` of the sale.  A line has an on-time delivery
-exactly when its earliest delivery is on time, so counted lines are the
-distinct ``line_id`` among on-time rows: the filter runs before the shuffle
-and late or repeated rows never travel.
+A line counts once, as first delivered, and only when that delivery arrived
+within ``late_hours`` of the sale.  One aggregation by ``line_id`` (partial
+aggregation map-side) yields the first delivery of every line, whose fields
+are taken whole, so deliveries that disagree never mix.
 """
 
 from __future__ import annotations
@@ -29,13 +28,18 @@ def revenue_expr() -> Column:
     return F.when(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull(), F.col("quantity") * F.col("unit_price"))
 
 
+def _earliest_fields(time: str = "received_at") -> Column:
+    """The line's fields as delivered first (copies at the same instant are identical)."""
+    return F.min_by(F.struct(*LINE_FIELDS), time).alias("_first")
+
+
 def line_partials(rows: DataFrame) -> DataFrame:
-    """Per line in a set of deliveries: earliest arrival, delivery count and the line's fields."""
+    """Per line in a set of deliveries: earliest arrival, delivery count and the first delivery's fields."""
     return rows.groupBy("line_id").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_deliveries"),
-        *[F.any_value(c).alias(c) for c in LINE_FIELDS],
-    )
+        _earliest_fields(),
+    ).select("line_id", "received_at", "n_deliveries", *[F.col(f"_first.{c}").alias(c) for c in LINE_FIELDS])
 
 
 def compact_lines(partials: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def line_partials_merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy("line_id").agg(
         F.min("received_at").alias("received_at"),
         F.sum("n_deliveries").alias("n_deliveries"),
-        *[F.any_value(c).alias(c) for c in LINE_FIELDS],
-    )
+        _earliest_fields(),
+    ).select("line_id", "received_at", "n_deliveries", *[F.col(f"_first.{c}").alias(c) for c in LINE_FIELDS])
 
 
 def late_lines(lines: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
@@ -64,8 +68,8 @@ def late_lines(lines: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
 
 
 def counted_lines(raw: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
-    """Each line whose earliest delivery was on time, once."""
-    return raw.where(on_time(late_hours)).dropDuplicates(["line_id"])
+    """Each line once, as first delivered, when that delivery was on time."""
+    return line_partials(raw).where(on_time(late_hours)).drop("n_deliveries")
 
 
 def daily_units(counted: DataFrame) -> DataFrame:

@@ -324,10 +324,8 @@ JOIN (SELECT id, cutoff, max(submitted_at) AS latest FROM plan_forecasts GROUP B
   ON l.id = p.id AND l.cutoff = p.cutoff AND p.submitted_at = l.latest"""
 
 _POS_COUNTED = """
-counted AS (
-  SELECT DISTINCT ON (line_id) * FROM pos_lines
-  WHERE received_at <= sold_at + INTERVAL 72 HOUR
-)
+first_seen AS (SELECT DISTINCT ON (line_id) * FROM pos_lines ORDER BY line_id, received_at),
+counted AS (SELECT * FROM first_seen WHERE received_at <= sold_at + INTERVAL 72 HOUR)
 """
 
 POS_DAILY_UNITS_STREAM_SQL = f"""WITH {_POS_COUNTED}
@@ -336,18 +334,25 @@ SELECT store_id, item_id, item_id || '_' || store_id AS unique_id, CAST(sold_at
        coalesce(sum(CASE WHEN quantity IS NOT NULL AND unit_price IS NOT NULL THEN quantity * unit_price END), 0)::DOUBLE AS revenue
 FROM counted GROUP BY store_id, item_id, CAST(sold_at AS DATE)"""
 
-POS_LINE_DEDUP_SQL = """
-SELECT line_id, any_value(store_id) AS store_id, any_value(item_id) AS item_id, any_value(sold_at) AS sold_at,
-       min(received_at) AS received_at, any_value(quantity) AS quantity, any_value(unit_price) AS unit_price,
-       lower(trim(any_value(channel))) AS channel, any_value(promo_note) AS promo_note, count(*) AS n_deliveries
-FROM pos_lines GROUP BY line_id"""
-
-POS_LATE_LINES_QUARANTINE_SQL = """
-SELECT line_id, any_value(store_id) AS store_id, any_value(item_id) AS item_id, any_value(sold_at) AS sold_at,
-       min(received_at) AS received_at, any_value(quantity) AS quantity,
-       (epoch_us(min(received_at)) - epoch_us(any_value(sold_at))) / 3.6e9 AS delay_hours
-FROM pos_lines GROUP BY line_id
-HAVING min(received_at) > any_value(sold_at) + INTERVAL 72 HOUR"""
+_POS_FIRST = """
+first_delivery AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY received_at) AS r,
+           count(*) OVER (PARTITION BY line_id) AS n_deliveries
+    FROM pos_lines
+  ) WHERE r = 1
+)
+"""
+
+POS_LINE_DEDUP_SQL = f"""WITH {_POS_FIRST}
+SELECT line_id, store_id, item_id, sold_at, received_at, quantity, unit_price,
+       lower(trim(channel)) AS channel, promo_note, n_deliveries
+FROM first_delivery"""
+
+POS_LATE_LINES_QUARANTINE_SQL = f"""WITH {_POS_FIRST}
+SELECT line_id, store_id, item_id, sold_at, received_at, quantity,
+       (epoch_us(received_at) - epoch_us(sold_at)) / 3.6e9 AS delay_hours
+FROM first_delivery WHERE received_at > sold_at + INTERVAL 72 HOUR"""
 
 POS_HOURLY_STORE_REVENUE_STREAM_SQL = f"""WITH {_POS_COUNTED},
 hourly AS (
