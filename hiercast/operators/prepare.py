@@ -141,18 +141,20 @@ def weekly_price_lookup(prices: DataFrame) -> DataFrame:
     A key with only null prices, or with conflicting prices, gets null.  Weeks
     without a row are not invented.
     """
+    # A single distinct non-null price is exactly min == max; no distinct aggregation (and its
+    # extra shuffles) is needed.
     return (
         prices.groupBy("store_id", "item_id", "wm_yr_wk")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("sell_price").alias("_n_prices"),
-            F.min("sell_price").alias("_price"),
+            F.min("sell_price").alias("_lo"),
+            F.max("sell_price").alias("_hi"),
         )
         .select(
             "store_id",
             "item_id",
             "wm_yr_wk",
-            F.when(F.col("_n_prices") == 1, F.col("_price")).alias("sell_price"),
+            F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("sell_price"),
             "n_rows",
         )
     )
