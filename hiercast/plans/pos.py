@@ -37,10 +37,9 @@ def pos_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_late_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose earliest arrival came more than 72 hours after the sale."""
-    out = run_dir(spark, "pos-lines")
-    _await([pos_stream.run_line_table(spark, _feed_path(data_dir), out)])
-    return pos.late_lines(pos_stream.read_line_table(spark, out))
+    """Side output of the sales stream: lines first delivered more than 72 hours after the sale."""
+    out = _stream_aggregates(spark, data_dir)
+    return pos_stream.read_late(spark, out)
 
 
 def _stream_aggregates(spark: SparkSession, data_dir: str) -> str:

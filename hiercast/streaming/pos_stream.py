@@ -7,17 +7,17 @@ checkpoint, so a restart resumes where the last committed micro-batch ended:
   (earliest arrival, delivery count) and written under its batch id.  A
   replayed batch overwrites its own folder, so nothing is written twice;
   readers merge the partials into one row per line.
-* the sales aggregates: on-time deliveries (within 72 hours of the sale) are
-  deduplicated by ``line_id`` within an event-time watermark and summed per
-  store, item and day, and per store and hour.  The watermark trails the
-  latest sale time by the lateness bound, so a line that is still on time
-  is never behind it, and state older than that is dropped.  Updated groups
-  are written per batch; readers keep each group's latest version.
+* the sales aggregates: every micro-batch keeps the first delivery of each
+  line not seen in an earlier batch (an anti-join on a log of seen lines),
+  and writes that batch's daily and hourly sums of on-time lines, and its
+  late lines, under the batch id.  A line is counted in exactly one batch,
+  so the tables are the sums of the batch deltas; no streaming state is
+  kept, so nothing has to fit a watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiercast.operators import pos
@@ -54,64 +54,75 @@ def read_line_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return pos.compact_lines(spark.read.parquet(f"{out_dir}/lines"))
 
 
-def _counted_stream(feed: DataFrame, late_hours: int) -> DataFrame:
-    # Watermarks need an instant; the wall-clock sale time stays the grouping key.
-    return (
-        feed.where(pos.on_time(late_hours))
-        .withColumn("_event", F.col("sold_at").cast("timestamp"))
-        .withWatermark("_event", f"{late_hours} hours")
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def run_sales_aggregates(spark: SparkSession, source: str, out_dir: str, late_hours: int = pos.LATE_HOURS, available_now: bool = True):
-    """Start (or resume) the daily and hourly aggregate streams; returns both queries."""
-    counted = _counted_stream(read_feed(spark, source), late_hours)
-    daily = counted.groupBy(
-        "store_id", "item_id", F.to_date("sold_at").alias("ds"), F.window("_event", "1 day").alias("_w")
-    ).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(pos.revenue_expr()), F.lit(0.0)).alias("revenue"),
-    )
-    hourly = counted.groupBy(
-        "store_id", F.date_trunc("hour", "sold_at").cast("timestamp_ntz").alias("ds"), F.window("_event", "1 hour").alias("_w")
-    ).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(pos.revenue_expr()), F.lit(0.0)).alias("y"),
-    )
-    queries = []
-    for name, agg in (("daily", daily), ("hourly", hourly)):
-        writer = _epoch_writer(f"{out_dir}/{name}", lambda b: b.withColumn("_start", F.col("_w.start")).drop("_w"))
-        q = (
-            agg.writeStream.outputMode("update")
-            .foreachBatch(writer)
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-        )
-        q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-        queries.append(q.start())
-    return queries
+def _sales_batch_writer(out_dir: str, late_hours: int):
+    """Per micro-batch: first deliveries of new lines, then daily, hourly and late-line deltas.
 
+    A line belongs to the batch that holds its earliest delivery: the batch
+    is reduced to each line's earliest delivery (fields taken whole) and
+    lines recorded by earlier batches are dropped with an anti-join on the
+    seen-lines log.  Every output is written under the batch id, and a
+    replayed batch reads only earlier batches, so a replay rewrites the same
+    rows.
+    """
+    seen_path = f"{out_dir}/seen"
 
-def _latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "epoch")
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        first = pos.line_partials(batch).drop("n_deliveries")
+        if _exists(spark, seen_path):
+            seen = spark.read.parquet(seen_path).where(F.col("epoch") < epoch_id).select("line_id")
+            first = first.join(seen, "line_id", "left_anti")
+        first = first.persist()
+        try:
+            first.select("line_id").write.mode("overwrite").parquet(f"{seen_path}/epoch={epoch_id}")
+            counted = first.where(pos.on_time(late_hours))
+            pos.daily_units(counted).write.mode("overwrite").parquet(f"{out_dir}/daily/epoch={epoch_id}")
+            pos.hourly_store(counted).write.mode("overwrite").parquet(f"{out_dir}/hourly/epoch={epoch_id}")
+            late = pos.late_lines(first, late_hours)
+            late.write.mode("overwrite").parquet(f"{out_dir}/late/epoch={epoch_id}")
+        finally:
+            first.unpersist()
 
+    return write
 
-def _sum_windows(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """A wall-clock day can span two event-time windows when the session zone is not UTC."""
-    return rows.groupBy(*keys).agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"), F.sum("units").cast("bigint").alias("units"), F.sum(value).alias(value)
+
+def run_sales_aggregates(spark: SparkSession, source: str, out_dir: str, late_hours: int = pos.LATE_HOURS, available_now: bool = True):
+    """Start (or resume) the sales-aggregate stream; returns it in a list."""
+    feed = read_feed(spark, source)
+    q = feed.writeStream.foreachBatch(_sales_batch_writer(out_dir, late_hours)).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/sales"
+    )
+    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
+    return [q.start()]
+
+
+def _sum_deltas(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
+    """Each line is counted in exactly one batch, so the table is the sum of the batch deltas."""
+    return (
+        spark.read.parquet(path)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum(value).alias(value),
+        )
     )
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _latest_versions(spark, f"{out_dir}/daily", ["store_id", "item_id", "ds", "_start"])
-    return pos.with_unique_id(_sum_windows(rows, ["store_id", "item_id", "ds"], "revenue"))
+    return pos.with_unique_id(_sum_deltas(spark, f"{out_dir}/daily", ["store_id", "item_id", "ds"], "revenue"))
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _latest_versions(spark, f"{out_dir}/hourly", ["store_id", "ds", "_start"])
-    return _sum_windows(rows, ["store_id", "ds"], "y")
+    return _sum_deltas(spark, f"{out_dir}/hourly", ["store_id", "ds"], "y")
+
+
+def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines whose first delivery came after the lateness bound (the quarantine)."""
+    return spark.read.parquet(f"{out_dir}/late").drop("epoch")

@@ -47,6 +47,9 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf_small):
     assert joined.where(F.abs(F.col("revenue") - F.col("r2")) > 1e-6).count() == 0
     lines = pos_stream.read_line_table(spark, out)
     assert lines.count() == lines.select("line_id").distinct().count()
+    assert _rows(pos_stream.read_late(spark, out)) == _rows(pos.late_lines(lines))
+    hourly = pos_stream.read_hourly(spark, out).select("store_id", "ds", "n_lines", "units")
+    assert _rows(hourly) == _rows(pos.hourly_store(pos.counted_lines(raw)).select("store_id", "ds", "n_lines", "units"))
 
 
 def test_pipeline_resumes_and_writes_every_stage(spark, sf_small):
