@@ -53,8 +53,12 @@ def distinct_wide_rows(packed: DataFrame) -> DataFrame:
     both reuse that partitioning.
     """
     by_id = Window.partitionBy("id")
+    # An explicit count keeps adaptive execution from merging these partitions:
+    # the rows are few before the unpivot multiplies them by the number of days,
+    # and every later stage inherits this parallelism.
+    n = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        packed.repartition("id")
+        packed.repartition(n, "id")
         .groupBy(*packed.columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("n_rows", F.sum("_copies").over(by_id))
