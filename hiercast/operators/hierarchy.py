@@ -60,7 +60,7 @@ def _level_column(spec: list[list[str]], label_columns, always: tuple[str, ...]
         gid = sum(1 << (n - 1 - j + shift) for j, c in enumerate(cols) if c not in level)
         gid_to_level.extend([F.lit(gid).cast("bigint"), F.lit(index).cast("bigint")])
     mapping = F.create_map(*gid_to_level)
-    return cols, mapping.getItem(F.grouping_id(*cols, *always).cast("bigint"))
+    return cols, mapping[F.grouping_id(*cols, *always).cast("bigint")]
 
 
 def aggregate_levels(
