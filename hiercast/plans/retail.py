@@ -99,6 +99,11 @@ def validate_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.validate_sales_wide(tables.read_sales_wide(spark, data_dir))
 
 
+def series_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids left out of preparation, with the reason (conflicting rows or a null label)."""
+    return prepare.quarantined_series(tables.read_sales_wide(spark, data_dir))
+
+
 def validate_sell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly price keys that are repeated, conflicting, null, unknown or not positive."""
     return prepare.validate_sell_prices(tables.read_prices(spark, data_dir), tables.read_sales_wide(spark, data_dir))

@@ -84,6 +84,8 @@ def test_validity_with_repeats_conflicts_and_null_labels(spark):
     )
     ids = sorted(r.unique_id for r in prepare.series_attributes(wide).collect())
     assert ids == ["A_1_001_S_1", "A_1_001_S_2"]
+    quarantine = sorted((r.id, r.reason) for r in prepare.quarantined_series(wide).collect())
+    assert quarantine == [("A_1_002_S_1_evaluation", "conflict"), ("A_1_003_S_1_evaluation", "null_label")]
     problems = sorted((r.id, r.problem, r.n_rows, r.n_null_days) for r in prepare.validate_sales_wide(wide).collect())
     assert problems == [
         ("A_1_001_S_2_evaluation", "repeated", 2, 1),
