@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiercast.llm.common import SPACE_CHARS, ascii_lower, bind
+from hiercast.sources.store import materialize
 
 
 def lines_of(text: Column) -> Column:
@@ -32,10 +33,11 @@ def repeated_lines(docs: DataFrame, key: str, text: str, min_chars: int, min_doc
     rows = docs.select(F.col(key).alias("key"), keys.alias("lines"))
     two = lambda c: [F.xxhash64(c).alias("h1"), F.xxhash64(F.lit(1), c).alias("h2")]
     once = rows.select("key", F.explode(F.array_distinct("lines")).alias("line")).where(F.char_length("line") >= min_chars)
-    owners = (
+    owners = materialize(  # a table of its own, so that the join can split a frequent line over tasks
         once.select("key", *two(F.col("line"))).groupBy("h1", "h2")
         .agg(F.count("*").alias("documents"), F.min("key").alias("owner"))
-        .where(F.col("documents") >= min_documents).drop("documents")
+        .where(F.col("documents") >= min_documents).drop("documents"),
+        "repeated-lines",
     )
     every = rows.select("key", F.posexplode("lines").alias("at", "line")).where(F.char_length("line") >= min_chars)
     return (
