@@ -109,30 +109,36 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(measure, f"key {kind}, h1 long, h2 long, bands array<long>, shingles array<int>")
 
 
-def _link_round(slots: DataFrame, shingles: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+def _shared(slots: DataFrame) -> DataFrame:
+    """The slots whose band value another document has too, with the number of both."""
+    sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return materialize(slots.join(sizes, "band"), "near-slots")
+
+
+def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Compare all documents of a bucket with its centre: links, and the slots that are left.
 
     The centre is the document that shares buckets with most others, so one
     comparison per document finds most links of a group, whatever its size.
+    Sets whose sizes differ too much can't be alike and are not compared.
     """
-    sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(slots.join(sizes, "band"), "near-slots")
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
     centres = (
         shared.join(reach, "key").groupBy("band")
-        .agg(F.min(F.struct(-F.col("reach"), F.col("key"))).getField("key").alias("centre"))
+        .agg(F.min(F.struct(-F.col("reach"), F.col("key"), F.col("n"))).alias("c"))
+        .select("band", F.col("c.key").alias("centre"), F.col("c.n").alias("centre_n"))
     )
-    placed = shared.join(centres, "band").where(F.col("key") != F.col("centre")).select("band", "key", "centre")
-    pairs = placed.select("key", "centre").distinct()
+    placed = shared.join(centres, "band").where(F.col("key") != F.col("centre"))
+    near_size = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
+    pairs = placed.where(near_size).select("key", "centre").distinct()
     other = shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("others"))
     both = F.size(F.array_intersect("shingles", "others"))
-    compared = materialize(
+    linked = materialize(
         pairs.join(shingles, "key").join(other, "centre")
-        .select("key", "centre", (both / (F.size("shingles") + F.size("others") - both) >= similarity).alias("linked")),
+        .where(both >= similarity * (F.size("shingles") + F.size("others") - both)).select("key", "centre"),
         "near-pairs",
     )
-    rest = placed.join(compared.where(~F.col("linked")), ["key", "centre"]).select("band", "key")
-    return compared.where("linked").select("key", "centre"), rest
+    return linked, placed.join(linked, ["key", "centre"], "left_anti").select("band", "key", "n")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,15 +171,18 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = materialize(sketch(docs.where(F.col(key).isNotNull()), key, text), "near-sketches")
     copies = sketches.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count("*").alias("n_copies"))
     first = copies.select(F.col("first").alias("key"))
-    slots = sketches.select("key", F.posexplode("bands").alias("number", "hash")).join(first, "key").select(
-        F.xxhash64("number", "hash").alias("band"), "key"
-    ).distinct()
+    slots = sketches.select("key", F.size("shingles").alias("n"), F.posexplode("bands").alias("number", "hash")).join(first, "key")
+    shared = _shared(slots.select(F.xxhash64("number", "hash").alias("band"), "key", "n"))
+    shingles = materialize(  # of the few documents that share a band with another
+        sketches.select("key", "shingles").join(shared.select("key").distinct(), "key"), "near-shingles"
+    )
     links = None
     while True:  # until a round finds no further link
-        found, slots = _link_round(slots, sketches.select("key", "shingles"), similarity)
+        found, rest = _link_round(shared, shingles, similarity)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
+        shared = _shared(rest)
     grouped = copies.select("h1", "h2", "first", "n_copies")
     if links is not None:
         grouped = grouped.join(components(links).withColumnRenamed("key", "first"), "first", "left")
