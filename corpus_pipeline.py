@@ -18,10 +18,14 @@ from hiercast.llm.queries import trusted_documents
 from hiercast.sources.store import materialize
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` but for the given ids; these grow with the corpus, so they are not broadcast."""
+    return docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs, trusted_documents(spark, data_dir)).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, judge_quality(docs, trusted_documents(spark, data_dir)).where(~F.col("kept")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,14 +36,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates."""
-    copies = group_near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, group_near_duplicates(docs).where("doc_id != class_id"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,6 +75,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str, text: str,
     ``prior`` pseudo-counts keep rare cells near zero.  At most ``cells`` rows.
     """
     ids = trusted.select(F.col(trusted.columns[0]).alias("key")).distinct().withColumn("good", F.lit(1))
+    ids = ids.hint("merge")  # labels grow with the corpus, so they are not broadcast
     flagged = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(ids, "key", "left")
     hashed = flagged.select("good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     counts = materialize(
