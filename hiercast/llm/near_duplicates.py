@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from hiercast.llm.common import words
@@ -22,6 +23,8 @@ SHINGLE = 5
 BANDS = 20
 ROWS = 5
 REGISTERS = BANDS * ROWS
+#: Centres that a bucket's documents are compared with, round by round.
+CENTRES = (1, 8, 32)
 
 _U = np.uint64
 
@@ -115,18 +118,19 @@ def _shared(slots: DataFrame) -> DataFrame:
     return materialize(slots.join(sizes, "band"), "near-slots")
 
 
-def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Compare all documents of a bucket with its centre: links, and the slots that are left.
+def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float, number: int) -> tuple[DataFrame, DataFrame]:
+    """Compare all documents of a bucket with its centres: links, and the slots that are left.
 
-    The centre is the document that shares buckets with most others, so one
-    comparison per document finds most links of a group, whatever its size.
+    Centres are the ``number`` documents that share buckets with most others, so
+    few comparisons per document find the links of a group, whatever its size.
     Sets whose sizes differ too much can't be alike and are not compared.
     """
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
-    centres = (
-        shared.join(reach, "key").groupBy("band")
-        .agg(F.min(F.struct(-F.col("reach"), F.col("key"), F.col("n"))).alias("c"))
-        .select("band", F.col("c.key").alias("centre"), F.col("c.n").alias("centre_n"))
+    order = W.partitionBy("band").orderBy(F.desc("reach"), "key")
+    centres = materialize(
+        shared.join(reach, "key").withColumn("place", F.row_number().over(order)).where(F.col("place") <= number)
+        .select("band", F.col("key").alias("centre"), F.col("n").alias("centre_n")),
+        "near-centres",
     )
     placed = shared.join(centres, "band").where(F.col("key") != F.col("centre"))
     near_size = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
@@ -138,7 +142,8 @@ def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float) -> tu
         .where(both >= similarity * (F.size("shingles") + F.size("others") - both)).select("key", "centre"),
         "near-pairs",
     )
-    return linked, placed.join(linked, ["key", "centre"], "left_anti").select("band", "key", "n")
+    done = placed.join(linked, ["key", "centre"]).select("band", "key").union(centres.select("band", "centre")).distinct()
+    return linked, shared.join(done, ["band", "key"], "left_anti").select("band", "key", "n")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -167,6 +172,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     smallest id in the class.  Texts with the same words, in any case and with
     any spaces, are copies; so are null and empty texts.  Texts under five words
     have no shingles and only match copies.  Rows without an id are left out.
+
+    Two texts that are alike share a band with probability 0.9997 or more.  In a
+    bucket, documents meet up to 41 centres instead of each other; a link is
+    missed if neither its texts nor others connect them through one.
     """
     sketches = materialize(sketch(docs.where(F.col(key).isNotNull()), key, text), "near-sketches")
     copies = sketches.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count("*").alias("n_copies"))
@@ -177,17 +186,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         sketches.select("key", "shingles").join(shared.select("key").distinct(), "key"), "near-shingles"
     )
     links = None
-    while True:  # until a round finds no further link
-        found, rest = _link_round(shared, shingles, similarity)
-        if found.isEmpty():
-            break
+    for number in CENTRES:
+        found, rest = _link_round(shared, shingles, similarity, number)
         links = found if links is None else links.union(found)
         shared = _shared(rest)
     grouped = copies.select("h1", "h2", "first", "n_copies")
-    if links is not None:
-        grouped = grouped.join(components(links).withColumnRenamed("key", "first"), "first", "left")
-    else:
-        grouped = grouped.withColumn("group", F.col("first"))
+    grouped = grouped.join(components(links).withColumnRenamed("key", "first"), "first", "left")
     return sketches.select("key", "h1", "h2").join(grouped, ["h1", "h2"]).select(
         F.col("key").alias(key), F.coalesce("group", "first").alias("class_id"), "n_copies"
     )
