@@ -61,7 +61,9 @@ def line_partials_merge(partials: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Lines (one row each, earliest arrival) that arrived more than ``late_hours`` after the sale."""
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sold_at").cast("timestamp"))) / 3.6e9
+    # Differences of zone-free times, so that clock changes of the session's zone don't count.
+    minutes = "(extract(day from received_at - sold_at) * 24 + extract(hour from received_at - sold_at)) * 60 + extract(minute from received_at - sold_at)"
+    delay = F.expr(f"cast(({minutes}) * 60000000L + extract(second from received_at - sold_at) * 1000000 as bigint)") / 3.6e9
     return lines.where(~on_time(late_hours)).select(
         "line_id", "store_id", "item_id", "sold_at", "received_at", "quantity", delay.alias("delay_hours")
     )
@@ -83,7 +85,8 @@ def daily_units(counted: DataFrame) -> DataFrame:
 
 def hourly_store(counted: DataFrame) -> DataFrame:
     """Per store and clock hour of the sale: lines, units and revenue."""
-    return counted.groupBy("store_id", F.date_trunc("hour", "sold_at").cast("timestamp_ntz").alias("ds")).agg(
+    hour = F.expr("sold_at - make_dt_interval(0, 0, minute(sold_at), extract(second from sold_at))")  # without a time zone
+    return counted.groupBy("store_id", hour.alias("ds")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum(revenue_expr()), F.lit(0.0)).alias("y"),

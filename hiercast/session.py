@@ -41,15 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach (HDFS, object store).  When it is unset, as in a local run, a fresh
-    local folder is created and registered so checkpoints still work.
+    reach (HDFS, object store).  When it is unset, a folder beside the warehouse
+    is used, which all executors share as well.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
         if not configured:
-            configured = tempfile.mkdtemp(prefix="hiercast-")
-            log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "-work"
+            log.warning("spark.checkpoint.dir is unset; using %s", configured)
         sc.setCheckpointDir(configured)
     return (configured or sc.getCheckpointDir()).rstrip("/")
 
