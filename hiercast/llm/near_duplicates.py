@@ -123,16 +123,19 @@ def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float, numbe
 
     Centres are the ``number`` documents that share buckets with most others, so
     few comparisons per document find the links of a group, whatever its size.
-    Sets whose sizes differ too much can't be alike and are not compared.
+    Sets whose sizes differ too much can't be alike and are not compared.  All
+    that come before a centre are centres too, so each pair is met from one side only.
     """
     reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
+    shared = materialize(shared.join(reach, "key"), "near-reach")
     order = W.partitionBy("band").orderBy(F.desc("reach"), "key")
     centres = materialize(
-        shared.join(reach, "key").withColumn("place", F.row_number().over(order)).where(F.col("place") <= number)
-        .select("band", F.col("key").alias("centre"), F.col("n").alias("centre_n")),
+        shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= number)
+        .select("band", F.col("key").alias("centre"), F.col("n").alias("centre_n"), F.col("reach").alias("centre_reach")),
         "near-centres",
     )
-    placed = shared.join(centres, "band").where(F.col("key") != F.col("centre"))
+    after = "reach < centre_reach or (reach = centre_reach and key > centre)"
+    placed = shared.join(centres, "band").where(after)
     near_size = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
     pairs = placed.where(near_size).select("key", "centre").distinct()
     other = shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("others"))
