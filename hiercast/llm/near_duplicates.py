@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -23,8 +23,6 @@ SHINGLE = 5
 BANDS = 20
 ROWS = 5
 REGISTERS = BANDS * ROWS
-#: Centres that a bucket's documents are compared with, round by round.
-CENTRES = (1, 8, 32)
 
 _U = np.uint64
 
@@ -112,41 +110,71 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(measure, f"key {kind}, h1 long, h2 long, bands array<long>, shingles array<int>")
 
 
-def _shared(slots: DataFrame) -> DataFrame:
-    """The slots whose band value another document has too, with the number of both."""
-    sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(slots.join(sizes, "band"), "near-slots")
+def _with_centres(slots: DataFrame) -> DataFrame:
+    """Every slot with the centre of its bucket: the document that shares buckets with most others."""
+    reach = slots.groupBy("key").agg(F.sum("size").alias("reach"))
+    centres = slots.join(reach, "key").groupBy("band").agg(F.max(F.struct("reach", "key", "n")).alias("top"))
+    return slots.join(centres.select("band", F.col("top.key").alias("centre"), F.col("top.n").alias("centre_n")), "band")
 
 
-def _link_round(shared: DataFrame, shingles: DataFrame, similarity: float, number: int) -> tuple[DataFrame, DataFrame]:
-    """Compare all documents of a bucket with its centres: links, and the slots that are left.
+def _near_size(n: str, other: str, similarity: float) -> Column:
+    """Whether sets of these sizes can be alike at all."""
+    return F.least(n, other) >= similarity * F.greatest(n, other)
 
-    Centres are the ``number`` documents that share buckets with most others, so
-    few comparisons per document find the links of a group, whatever its size.
-    Sets whose sizes differ too much can't be alike and are not compared.  All
-    that come before a centre are centres too, so each pair is met from one side only.
-    """
-    reach = shared.groupBy("key").agg(F.sum("size").alias("reach"))
-    shared = materialize(shared.join(reach, "key"), "near-reach")
-    order = W.partitionBy("band").orderBy(F.desc("reach"), "key")
-    centres = materialize(
-        shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= number)
-        .select("band", F.col("key").alias("centre"), F.col("n").alias("centre_n"), F.col("reach").alias("centre_reach")),
-        "near-centres",
-    )
-    after = "reach < centre_reach or (reach = centre_reach and key > centre)"
-    placed = shared.join(centres, "band").where(after)
-    near_size = F.least("n", "centre_n") >= similarity * F.greatest("n", "centre_n")
-    pairs = placed.where(near_size).select("key", "centre").distinct()
+
+def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of ``key`` and ``centre`` whose sets of shingles are alike."""
     other = shingles.select(F.col("key").alias("centre"), F.col("shingles").alias("others"))
     both = F.size(F.array_intersect("shingles", "others"))
-    linked = materialize(
-        pairs.join(shingles, "key").join(other, "centre")
-        .where(both >= similarity * (F.size("shingles") + F.size("others") - both)).select("key", "centre"),
-        "near-pairs",
+    alike = both >= similarity * (F.size("shingles") + F.size("others") - both)
+    return pairs.join(shingles, "key").join(other, "centre").where(alike).select(pairs.columns)
+
+
+def _rare_shingles(shingles: DataFrame, similarity: float) -> DataFrame:
+    """``key, place, shingle``: the rarest shingles of each document, one of which every text like it has too.
+
+    Two sets that are alike share so much that they can't differ in all of
+    these.  ``place`` counts from 1, the rarest, in one order for all documents.
+    """
+    each = shingles.select("key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    uses = each.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ranked = each.join(uses, "shingle").withColumn("place", F.row_number().over(W.partitionBy("key").orderBy("uses", "shingle")))
+    return ranked.where(F.col("place") <= F.col("n") - F.ceil(similarity * F.col("n") - 1e-9) + 1).select("key", "place", "shingle")
+
+
+def _links_across(placed: DataFrame, members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """``key, centre``: pairs of groups that a link between documents of one bucket connects.
+
+    Of two documents in different groups, one at least is not in the group of
+    their bucket's centre.  Such documents meet all others of these buckets with
+    which they share a rare shingle, which no link escapes.  A passage that many
+    documents share fills buckets with texts that are not alike, but its
+    shingles are frequent and seldom count among the rarest ones.
+    """
+    group = members.select("key", "group")
+    centre_group = group.toDF("centre", "centre_group")
+    apart = materialize(
+        placed.join(group, "key").join(centre_group, "centre").where("group != centre_group").select("band", "key"), "near-apart"
+    )
+    near = placed.join(apart.select("band").distinct(), "band").select("key").distinct()
+    rare = materialize(
+        _rare_shingles(shingles.join(near, "key"), similarity).join(members, "key")
+        .join(apart.select("key", F.lit(True).alias("apart")).distinct(), "key", "left"),
+        "near-rare",
+    )
+    other = rare.select("shingle", "key", "n", "place", "group", "apart").toDF(
+        "shingle", "centre", "centre_n", "centre_place", "centre_group", "centre_apart"
     )
-    done = placed.join(linked, ["key", "centre"]).select("band", "key").union(centres.select("band", "centre")).distinct()
-    return linked, shared.join(done, ["band", "key"], "left_anti").select("band", "key", "n")
+    # From the first shingle that both have on, enough must follow in both.
+    follow = 1 + F.least(F.col("n") - F.col("place"), F.col("centre_n") - F.col("centre_place"))
+    enough = follow >= similarity / (1 + similarity) * (F.col("n") + F.col("centre_n")) - 1e-9
+    once = F.col("centre_apart").isNull() | (F.col("key") > F.col("centre"))
+    pairs = (
+        rare.where("apart").join(other, "shingle")
+        .where((F.col("group") != F.col("centre_group")) & once & _near_size("n", "centre_n", similarity) & enough)
+        .select("key", "centre", "group", "centre_group").distinct()
+    )
+    return _verified(pairs, shingles, similarity).select(F.col("group").alias("key"), F.col("centre_group").alias("centre"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -177,24 +205,31 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     have no shingles and only match copies.  Rows without an id are left out.
 
     Two texts that are alike share a band with probability 0.9997 or more.  In a
-    bucket, documents meet up to 41 centres instead of each other; a link is
-    missed if neither its texts nor others connect them through one.
+    bucket, all documents are first compared with one centre, which joins large
+    groups of copies; then those of different groups are compared exactly.
     """
     sketches = materialize(sketch(docs.where(F.col(key).isNotNull()), key, text), "near-sketches")
     copies = sketches.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count("*").alias("n_copies"))
     first = copies.select(F.col("first").alias("key"))
-    slots = sketches.select("key", F.size("shingles").alias("n"), F.posexplode("bands").alias("number", "hash")).join(first, "key")
-    shared = _shared(slots.select(F.xxhash64("number", "hash").alias("band"), "key", "n"))
+    slots = (
+        sketches.select("key", F.size("shingles").alias("n"), F.posexplode("bands").alias("number", "hash")).join(first, "key")
+        .select(F.xxhash64("number", "hash").alias("band"), "key", "n")
+    )
+    sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = materialize(slots.join(sizes, "band"), "near-slots")
     shingles = materialize(  # of the few documents that share a band with another
         sketches.select("key", "shingles").join(shared.select("key").distinct(), "key"), "near-shingles"
     )
-    links = None
-    for number in CENTRES:
-        found, rest = _link_round(shared, shingles, similarity, number)
-        links = found if links is None else links.union(found)
-        shared = _shared(rest)
-    grouped = copies.select("h1", "h2", "first", "n_copies")
-    grouped = grouped.join(components(links).withColumnRenamed("key", "first"), "first", "left")
+    placed = materialize(_with_centres(shared), "near-placed")
+    pairs = placed.where((F.col("key") != F.col("centre")) & _near_size("n", "centre_n", similarity)).select("key", "centre").distinct()
+    with_centre = components(_verified(pairs, shingles, similarity))
+    members = materialize(
+        shingles.select("key", F.size("shingles").alias("n")).join(with_centre, "key", "left").select("key", "n", F.coalesce("group", "key").alias("group")),
+        "near-members",
+    )
+    across = components(_links_across(placed, members, shingles, similarity)).toDF("group", "top")
+    groups = members.join(across, "group", "left").select(F.col("key").alias("first"), F.coalesce("top", "group").alias("group"))
+    grouped = copies.select("h1", "h2", "first", "n_copies").join(groups, "first", "left")
     return sketches.select("key", "h1", "h2").join(grouped, ["h1", "h2"]).select(
         F.col("key").alias(key), F.coalesce("group", "first").alias("class_id"), "n_copies"
     )

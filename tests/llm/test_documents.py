@@ -216,7 +216,11 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs):
             rows.append((number, " ".join(copy)))
             number += 1
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for table in (docs, odd_docs):
+    passage = " ".join(f"p{x}" for x in range(100))  # shared by all, which makes some of them alike
+    sharing = spark.createDataFrame(
+        [(i, f"{passage} " + " ".join(f"own{i // 2}x{x}" for x in range(5 + i % 40)) + f" end{i}") for i in range(100)], docs.schema
+    )
+    for table in (docs, sharing, odd_docs):
         texts = texts_of(table)
         sets = {i: shingles(t) for i, t in texts.items()}
         group = {i: i for i in texts}
