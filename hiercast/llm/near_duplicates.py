@@ -154,9 +154,11 @@ def _links_across(placed: DataFrame, members: DataFrame, shingles: DataFrame, si
     group = members.select("key", "group")
     centre_group = group.toDF("centre", "centre_group")
     apart = materialize(
-        placed.join(group, "key").join(centre_group, "centre").where("group != centre_group").select("band", "key"), "near-apart"
+        placed.join(group, "key").join(centre_group, "centre")
+        .where("size > 2 and group != centre_group").select("band", "key"),  # of two documents, one is the centre
+        "near-apart",
     )
-    near = placed.join(apart.select("band").distinct(), "band").select("key").distinct()
+    near = placed.where("key != centre").join(apart.select("band").distinct(), "band").select("key").distinct()
     rare = materialize(
         _rare_shingles(shingles.join(near, "key"), similarity).join(members, "key")
         .join(apart.select("key", F.lit(True).alias("apart")).distinct(), "key", "left"),
