@@ -24,6 +24,9 @@ BANDS = 20
 ROWS = 5
 REGISTERS = BANDS * ROWS
 
+#: Words that a task sketches at a time; a longer text is sketched alone.
+WORDS_AT_ONCE = 400_000
+
 _U = np.uint64
 
 
@@ -73,6 +76,16 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docum
     return np.where(kept == np.iinfo(np.uint64).max, _U(0), kept & _U(0xFFFFFFFF))
 
 
+def _in_parts(batches: Iterator, column: int) -> Iterator:
+    """The rows of Arrow batches in parts of about ``WORDS_AT_ONCE`` list elements, which bounds a task's memory."""
+    for batch in batches:
+        if batch.num_rows:
+            ends = np.asarray(batch.column(column).offsets, np.int64)[1:]
+            cuts = np.flatnonzero(np.diff((ends - ends[0]) // WORDS_AT_ONCE)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                yield batch.slice(a, b - a)
+
+
 def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``key, h1, h2, bands, shingles`` per document; short texts have neither bands nor shingles.
 
@@ -83,7 +96,7 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     def measure(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in _in_parts(batches, 3):
             lists, n = batch.column(3), batch.num_rows
             bounds = np.asarray(lists.offsets, np.int64)
             hashes = np.asarray(lists.values, np.int64)[bounds[0] : bounds[-1]].view(np.uint64)
