@@ -1,9 +1,10 @@
-"""Benchmark decontamination: shared rare n-grams, then local alignment.
+"""Benchmark decontamination: shared n-grams, then local alignment.
 
 Five-word sequences of the test items are looked up in every training text.
-Where a sequence that is rare for its item occurs, the passage around it is
-aligned with the whole item (Smith-Waterman over words), which scores exact,
-edited and partly reworded copies alike.
+Where one occurs, the passage around it is aligned with the whole item
+(Smith-Waterman over words), which scores exact, edited and partly reworded
+copies alike.  Only passages that lack too many of the item's words to reach
+the wanted score are spared the alignment.
 """
 
 from __future__ import annotations
@@ -65,9 +66,10 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _matches(rows: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Where a seed of an item lies in a text: ``key, item, seed, shift`` (text minus item position)."""
+    """Where seeds of an item lie in a text: ``key, item, spot``, the text minus the item position in steps of ``_STEP``."""
     places = seeds(rows.select("key", word_hashes(F.col("text")).alias("words")), "key")
-    return places.join(F.broadcast(item_seeds), "seed").select("key", "item", "seed", (F.col("at") - F.col("item_at")).alias("shift"))
+    shift = F.col("at") - F.col("item_at")
+    return places.join(F.broadcast(item_seeds), "seed").select("key", "item", F.floor(shift / _STEP).alias("spot"))
 
 
 def find_leaks(
@@ -78,14 +80,13 @@ def find_leaks(
     item: str = "item_id",
     item_text: str = "text",
     min_score: float = 0.8,
-    rarity: float = 20.0,
 ) -> DataFrame:
     """One row per leaked pair: ``key, item, score, first_word, end_word``.
 
     ``score`` is the alignment score over that of a full copy of the item; the
-    words bound the copy in the text, the end exclusive.  A seed is rare while
-    it lies in at most ``rarity`` times as many places as the item's median seed:
-    that leaves out set phrases but never an item that leaked often.  Null and
+    words bound the copy in the text, the end exclusive.  Every place that shares
+    five words in a row with an item counts, however often they occur elsewhere:
+    an edited version may be far more frequent than the item itself.  Null and
     empty texts and items of under five words match nothing.  Rows that repeat
     an id are searched as one; rows without an id are left out.
     """
@@ -102,15 +103,7 @@ def find_leaks(
     for number in range(passes):
         part = _matches(rows, all_seeds.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number))
         found = part if found is None else found.union(part)
-    matches = materialize(found, "leak-matches")
-
-    uses = matches.groupBy("item", "seed").agg(F.count("*").alias("n"))
-    usual = uses.groupBy("item").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = uses.join(usual, "item").where(F.col("n") <= rarity * F.col("usual")).select("item", "seed")
-    spots = (
-        matches.join(rare, ["item", "seed"])
-        .select("key", "item", F.floor(F.col("shift") / _STEP).alias("spot")).distinct()
-    )
+    spots = materialize(found.distinct(), "leak-spots")
     sizes = items.select("item", F.size("words").alias("size"))
     slack = F.ceil(F.col("size") / 4) + 4
     begin = F.greatest(F.lit(0), F.col("spot") * _STEP - slack)
@@ -138,7 +131,9 @@ def find_leaks(
                 )
 
     types = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
-    scored = passages.join(items, "item").select("key", "item", "begin", "passage", "words").mapInPandas(
+    # Each word that the passage lacks costs at least its match.
+    near = F.size(F.array_except("words", "passage")) <= (1 - min_score) * F.size("words") + 1e-9
+    scored = passages.join(items, "item").where(near).select("key", "item", "begin", "passage", "words").mapInPandas(
         score, f"{types}, score double, first_word long, end_word long"
     )
     best = F.max(F.struct("score", -F.col("first_word"), "end_word"))

@@ -182,6 +182,17 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_an_edited_version_more_frequent_than_the_item(spark):
+    words = [f"w{i}" for i in range(38)]
+    edited = " ".join("changed" if i in (6, 12, 18, 24) else w for i, w in enumerate(words))
+    rows = [(0, " ".join(words))] + [(i, f"start{i} {edited} end{i}") for i in range(1, 31)]
+    rows.append((31, f"{' '.join(words[4:9])} {' '.join(f'filler{i}' for i in range(200))} {edited}"))  # a rare seed elsewhere
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontamination.find_leaks(docs, bench).collect()}
+    assert got == {0: 1.0} | {i: 64 / 76 for i in range(1, 32)}
+
+
 def plain_alignment(a, b):
     best, row = 0, [0] * (len(a) + 1)
     for y in b:
