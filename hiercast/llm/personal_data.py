@@ -100,10 +100,7 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, Pattern]]:
     """
     digits = re.search("[0-9]", text) is not None
     for kind, look in _LOOK.items():
-        if kind == "name":
-            if GIVEN_NAMES.isdisjoint(text.split()):
-                continue
-        elif not digits:
+        if kind != "name" and not digits:
             continue
         for m in look.finditer(text):
             a, b = m.span()

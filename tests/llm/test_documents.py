@@ -165,6 +165,13 @@ def test_further_personal_data_needs_agreeing_labelers(spark):
     assert all(found[i] == [] for i in found if i >= 100)
 
 
+def test_names_need_no_listed_given_name():
+    # made-up people
+    votes = lambda text: {text[a:b]: pattern[1:4] for (a, b, _), pattern in personal_data.candidates(text, [])}
+    assert votes("Please write to Mrs. Ingrid Svensson today")["Ingrid Svensson"] == (1, 0, 1)
+    assert votes('signed "John Smith" (Maria Lopez)') == {"John Smith": (1, 1, 0), "Maria Lopez": (1, 1, 0)}
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     item = "the quick brown fox jumps over a lazy dog while seven small birds sing loudly near the old river bank today"
     words, filler = item.split(), " ".join(f"filler{i}" for i in range(300))
