@@ -70,7 +70,7 @@ def base_spans(text: str) -> list[Span]:
 # Further kinds: what a candidate looks like, the strict format the first labeler
 # asks for, and the words that the context labeler looks for just before it.
 FURTHER = {
-    "secret": (r"(?<![A-Za-z0-9_])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{20,128}(?![A-Za-z0-9_])", r"[0-9a-f]{32,64}|[A-Z0-9]{20}|(?:sk|pk|gh[opsu]|xox[abp])[_-][A-Za-z0-9_-]{16,}",
+    "secret": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+", r"[0-9a-f]{32,64}|[A-Z0-9]{20}|(?:sk|pk|gh[opsu]|xox[abp])[_-][A-Za-z0-9_-]{16,}",
                r"(?:token|secret|passw(?:or)?d|api[_ -]?key|key|auth|bearer)\W{0,6}$"),
     "ssn": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}", r"(?:ssn|social security|tax id)[^.\n]{0,12}$"),
     "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,38}", r"(?:iban|account|konto|compte|cuenta)[^.\n]{0,12}$"),

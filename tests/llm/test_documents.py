@@ -165,6 +165,13 @@ def test_further_personal_data_needs_agreeing_labelers(spark):
     assert all(found[i] == [] for i in found if i >= 100)
 
 
+def test_long_secrets_are_found_whole():
+    # made-up credentials
+    for value in ("k3Y_" * 60, "a" * 100 + "-" + "b7" * 50):
+        text = f'api_key = "{value}"'
+        assert [text[a:b] for (a, b, _), _ in personal_data.candidates(text, [])] == [value]
+
+
 def test_names_need_no_listed_given_name():
     # made-up people
     votes = lambda text: {text[a:b]: pattern[1:4] for (a, b, _), pattern in personal_data.candidates(text, [])}
