@@ -4,6 +4,8 @@ A document's five-word shingles are weighted by how often they occur.  Each
 shingle sends arrivals of a Poisson process, its weight being the rate, to
 random registers; a register keeps the shingle that arrives first.  Two
 documents agree in a register with their probability Jaccard similarity.
+Documents that repeat a shingle are sketched with equal weights too, as a
+passage repeated in one text only would hide that their sets are alike.
 """
 
 from __future__ import annotations
@@ -76,6 +78,30 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docum
     return np.where(kept == np.iinfo(np.uint64).max, _U(0), kept & _U(0xFFFFFFFF))
 
 
+def _band_hashes(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, documents: int) -> np.ndarray:
+    """A (documents, BANDS) array: a hash of each band's number and registers."""
+    rows = signatures(owner, shingle, weight, documents).reshape(documents, BANDS, ROWS)
+    band = np.tile(_mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (documents, 1))
+    for i in range(ROWS):
+        band = _mix(band + rows[:, :, i] + _U(1))
+    return band
+
+
+def bands(owner: np.ndarray, shingle: np.ndarray, counts: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """All documents' different bands in a row, and how many each has; none without shingles.
+
+    Where no shingle repeats, the weighted bands are those of the plain set.
+    Other documents get the latter as well, so that all share one kind.
+    """
+    weighted = _band_hashes(owner, shingle, 1 + np.log(counts), documents)
+    plain, repeats = weighted.copy(), np.bincount(owner[counts > 1], minlength=documents) > 0
+    own = repeats[owner]
+    plain[repeats] = _band_hashes((np.cumsum(repeats) - 1)[owner[own]], shingle[own], np.ones(own.sum()), repeats.sum())
+    filled = np.bincount(owner, minlength=documents) > 0
+    keep = np.hstack([np.repeat(filled[:, None], BANDS, 1), plain != weighted])
+    return np.hstack([weighted, plain])[keep], keep.sum(1)
+
+
 def _in_parts(batches: Iterator, column: int) -> Iterator:
     """The rows of Arrow batches in parts of about ``WORDS_AT_ONCE`` list elements, which bounds a task's memory."""
     for batch in batches:
@@ -101,17 +127,12 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
             bounds = np.asarray(lists.offsets, np.int64)
             hashes = np.asarray(lists.values, np.int64)[bounds[0] : bounds[-1]].view(np.uint64)
             owner, shingle, counts = weighted_shingles(hashes, bounds - bounds[0])
-            rows = signatures(owner, shingle, 1 + np.log(counts), n).reshape(n * BANDS, ROWS)
-            band = np.zeros(len(rows), np.uint64)
-            for i in range(ROWS):
-                band = _mix(band + rows[:, i] + _U(1))
-            filled = np.bincount(owner, minlength=n)
-            ends = np.r_[0, np.cumsum(filled)].astype(np.int32)
-            some = np.where(filled > 0, BANDS, 0)
+            band, some = bands(owner, shingle, counts, n)
+            ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=n))].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(i) for i in range(3)),
-                    pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(some)].astype(np.int32)), pa.array(band[np.repeat(filled > 0, BANDS)].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(some)].astype(np.int32)), pa.array(band.view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.astype(np.uint32).view(np.int32))),
                 ],
                 ["key", "h1", "h2", "bands", "shingles"],
@@ -227,8 +248,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = sketches.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count("*").alias("n_copies"))
     first = copies.select(F.col("first").alias("key"))
     slots = (
-        sketches.select("key", F.size("shingles").alias("n"), F.posexplode("bands").alias("number", "hash")).join(first, "key")
-        .select(F.xxhash64("number", "hash").alias("band"), "key", "n")
+        sketches.select("key", F.size("shingles").alias("n"), F.explode("bands").alias("band")).join(first, "key")
+        .select("band", "key", "n")
     )
     sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = materialize(slots.join(sizes, "band"), "near-slots")

@@ -259,6 +259,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, odd_docs):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_a_passage_repeated_in_one_of_them(spark):
+    footer = " ".join(f"f{x}" for x in range(80))
+    rows = []
+    for i in range(30):
+        body = " ".join(f"t{i}x{x}" for x in range(400))
+        rows += [(2 * i, body), (2 * i + 1, f"{body} " + " ".join([footer.replace("f", f"f{i}x")] * 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_registers_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     a = {int(x): float(w) for x, w in zip(rng.integers(0, 2**32, 300), rng.integers(1, 5, 300))}
