@@ -1,8 +1,9 @@
 """Quality rules: fixed text statistics and a hashed n-gram likelihood ratio.
 
-Single words and word pairs are hashed into a fixed number of cells.  Each
-cell's count in trusted documents is compared with what the whole corpus would
-give; a document's score is the mean log ratio of its n-grams.
+Each word and word pair is counted by its 64-bit hash, so that the table grows
+with the corpus and n-grams don't blur each other.  Its count in trusted
+documents is compared with what the whole corpus would give; a document's score
+is the mean log ratio of its n-grams.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from hiercast.llm.common import SPACE_CHARS, bind, words
 from hiercast.sources.store import materialize
 
 WINDOW = 8
-CELLS = 1 << 16
+#: N-grams with at least this share of all places are sent to all tasks; there can't be more than its inverse.
+COMMON = 1 / (1 << 20)
 
 
 def _covered_by_repeats(order: Column) -> Column:
@@ -41,11 +43,11 @@ def _repeat_words(hashes: Column) -> Column:
     return F.when((last < 2) | (bind(threes, repeated) < WINDOW - 2), F.lit(0)).otherwise(bind(windows, found))
 
 
-def measure(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, row``, the fixed statistics and the word hashes of each text (null: no words)."""
-    whole = F.coalesce(F.col(text), F.lit(""))
+def measure(rows: DataFrame) -> DataFrame:
+    """``key, row``, the fixed statistics and the word hashes of each ``text`` (null: no words)."""
+    whole = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(SPACE_CHARS)) != "")
-    split = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), whole.alias("text")).select(
+    split = rows.select("key", "row", whole.alias("text")).select(
         "*", words(F.col("text")).alias("words")
     )
     return split.select(
@@ -59,34 +61,42 @@ def measure(docs: DataFrame, key: str, text: str) -> DataFrame:
     ).withColumn("n_repeat_words", bind(F.col("hashes"), _repeat_words).cast("long"))
 
 
-def ngrams(rows: DataFrame, keep: list[str], cells: int) -> DataFrame:
-    """``keep`` and the ``cell`` of every word and pair of neighbouring words in ``hashes``."""
-    placed = rows.select(*keep, "hashes", F.posexplode_outer("hashes").alias("at", "word"))
+def ngrams(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the hash ``gram`` of every word and pair of neighbouring words in ``hashes``."""
+    placed = rows.select(*keep, "hashes", F.posexplode("hashes").alias("at", "word"))
     after = F.get("hashes", F.col("at") + 1)
-    cell = lambda h: F.pmod(h, F.lit(cells))
-    both = F.array(cell(F.col("word")), F.when(after.isNotNull(), cell(F.xxhash64("word", after))))
-    return placed.select(*keep, F.explode(both).alias("cell"))
+    both = F.array(F.col("word"), F.when(after.isNotNull(), F.xxhash64("word", after)))
+    return placed.select(*keep, F.explode(both).alias("gram")).where(F.col("gram").isNotNull())
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str, text: str, cells: int = CELLS, prior: float = 5.0) -> DataFrame:
-    """``cell, ratio`` for every cell in use: log of trusted count over its expectation.
+def likelihood_ratios(rows: DataFrame, prior: float = 5.0) -> DataFrame:
+    """``gram, ratio, common`` for every n-gram: log of its trusted count over the expectation.
 
-    Counts cover all documents; ``trusted`` holds the ids of trusted ones.
-    ``prior`` pseudo-counts keep rare cells near zero.  At most ``cells`` rows.
+    ``rows`` holds ``hashes`` and ``good``, which is null for documents that are
+    not trusted.  ``prior`` pseudo-counts keep rare n-grams near zero.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias("key")).distinct().withColumn("good", F.lit(1))
-    ids = ids.hint("merge")  # labels grow with the corpus, so they are not broadcast
-    flagged = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(ids, "key", "left")
-    hashed = flagged.select("good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     counts = materialize(
-        ngrams(hashed, ["good"], cells).where(F.col("cell").isNotNull())
-        .groupBy("cell").agg(F.count("*").alias("n"), F.count("good").alias("good")),
-        "ngram-counts",
-    )
-    share = counts.agg((F.sum("good") / F.sum("n")).alias("share"))
-    return counts.select(
-        "cell", F.log((F.col("good") + prior) / (F.col("n") * F.coalesce(share.scalar(), F.lit(0.0)) + prior)).alias("ratio")
+        ngrams(rows, ["good"]).groupBy("gram").agg(F.count("*").alias("n"), F.count("good").alias("good")), "ngram-counts"
     )
+    total, good = counts.agg(F.sum("n"), F.sum("good")).first()
+    share = (good or 0) / (total or 1)
+    ratio = F.log((F.col("good") + prior) / (F.col("n") * share + prior))
+    return counts.select("gram", ratio.alias("ratio"), (F.col("n") >= COMMON * (total or 0)).alias("common"))
+
+
+def mean_ratios(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``row, score``: the mean ratio of each text's n-grams; no row for texts without words.
+
+    Common n-grams, most of all places, are looked up where the text is; only
+    the others are shuffled, and none of these is frequent enough to fill a task.
+    """
+    common = F.broadcast(ratios.where("common").select("gram", "ratio"))
+    placed = ngrams(rows, ["row"]).join(common, "gram", "left")
+    sums = [F.sum("ratio").alias("total"), F.count("*").alias("n")]
+    near = placed.where(F.col("ratio").isNotNull()).groupBy("row").agg(*sums)
+    rare = ratios.where("not common").select("gram", "ratio").hint("merge")
+    far = placed.where(F.col("ratio").isNull()).select("row", "gram").join(rare, "gram").groupBy("row").agg(*sums)
+    return near.union(far).groupBy("row").agg((F.sum("total") / F.sum("n")).alias("score"))
 
 
 def judge_quality(
@@ -95,21 +105,24 @@ def judge_quality(
     key: str = "doc_id",
     text: str = "text",
     min_score: float = -0.12,
-    cells: int = CELLS,
 ) -> DataFrame:
     """One row per document: ids, fixed statistics, ``base_failed``, ``score`` and ``kept``.
 
-    A null or empty text has no words and fails the fixed rules.  Rows that
-    repeat an id are judged one by one.  Without trusted documents every ratio
-    is zero, and the fixed rules alone decide.
+    ``trusted`` holds the ids of trusted documents.  A null or empty text has no
+    words and fails the fixed rules.  Rows that repeat an id are judged one by
+    one.  Without trusted documents every ratio is zero, and the fixed
+    rules alone decide.
     """
-    ratios = F.broadcast(likelihood_ratios(docs, trusted, key, text, cells))  # at most ``cells`` rows
+    ids = trusted.select(F.col(trusted.columns[0]).alias("key")).distinct().withColumn("good", F.lit(1))
+    ids = ids.hint("merge")  # labels grow with the corpus, so they are not broadcast
+    flagged = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(ids, "key", "left")
+    # Written once, as the row numbers must stay the same for all that follows.
+    rows = materialize(flagged.withColumn("row", F.monotonically_increasing_id()), "quality-texts")
+    hashed = rows.select("row", "good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    scores = mean_ratios(hashed, likelihood_ratios(hashed))
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scored = (
-        ngrams(measure(docs, key, text), ["row", "key", *numbers], cells).join(ratios, "cell", "left")
-        .groupBy("row", "key", *numbers).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
-    )
+    scored = measure(rows).select("row", "key", *numbers).join(scores.hint("merge"), "row", "left")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return scored.select(F.col("key").alias(key), *numbers, failed.alias("base_failed"), "score").withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= min_score)
-    )
+    return scored.select(
+        F.col("key").alias(key), *numbers, failed.alias("base_failed"), F.coalesce("score", F.lit(0.0)).alias("score")
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))

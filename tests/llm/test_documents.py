@@ -52,6 +52,22 @@ def test_quality_score_rejects_what_trusted_texts_lack(spark):
     assert kept == {i for i, _ in good} - failed
 
 
+def test_quality_score_keeps_many_ngrams_apart(spark):
+    rng, rows = np.random.default_rng(4), []
+    for i in range(600):  # two vocabularies of 60,000 words each, every word in about five texts
+        rows.append((i, " ".join(f"{'good' if i % 2 else 'junk'}{x}" for x in rng.integers(0, 60_000, 1000))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in quality_rules.judge_quality(docs, docs.where("doc_id % 2 = 1").select("doc_id")).collect()}
+    grams, good = Counter(), Counter()
+    own = {i: (w := t.split()) + list(zip(w, w[1:])) for i, t in rows}
+    for i, g in own.items():
+        grams.update(g)
+        good.update(g if i % 2 else ())
+    share = good.total() / grams.total()
+    for i in range(0, 600, 50):
+        assert scores[i] == pytest.approx(np.mean([np.log((good[g] + 5) / (grams[g] * share + 5)) for g in own[i]]), abs=1e-9)
+
+
 def line_key(line):
     return line.strip(" \t\n\x0b\x0c\r").translate({i: i + 32 for i in range(65, 91)})
 
