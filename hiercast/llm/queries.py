@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiercast.llm import (
-    boosted_trees, decontamination, language_id, line_dedup, near_duplicates, packing, personal_data, quality_rules, url_filter,
+    boosted_trees, decontamination, fingerprints, language_id, line_dedup, near_duplicates, packing, periodic_runs, personal_data,
+    quality_rules, resampling, url_filter,
 )
 from hiercast.llm.personal_data import KINDS
 
@@ -91,3 +92,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the longest one, and digests of all runs and of the text that is left."""
+    found = periodic_runs.find_periodic_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    written = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    top = found.withColumn("best", best).select(
+        "*", (-F.col("best.col2")).alias("start"), F.col("best.length").alias("length"), (-F.col("best.col3")).alias("period")
+    )
+    return top.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+        F.floor(1000 * F.col("length") / F.col("period")).cast("long").alias("exponent_milli"),
+        digest(written).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 64-bit fingerprint of each document and the group it is linked with."""
+    found = fingerprints.group_by_fingerprint(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for the benchmark's vocabulary, and the rank of the tenth that is drawn."""
+    docs, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, target, longest=1, seed=2024)
