@@ -1,43 +1,21 @@
 """Model names accepted by the forecasting jobs.
 
-Every entry maps a name to ``fit(y, h, m) -> (forecasts, model_names)`` over
-an ``(S, T)`` block of series.  ``Naive`` and ``SeasonalNaive`` are also
-available as pure DataFrame jobs (:mod:`hiercast.operators.baselines`).
+Every entry maps a name to a function of a :class:`hiercast.models.ets.Block`.
+``Naive`` and ``SeasonalNaive`` are also available as pure DataFrame jobs
+(:mod:`hiercast.operators.baselines`).
 """
 
 from __future__ import annotations
 
-import numpy as np
-
-from hiercast.models import arima, ces, ets, mstl, theta
-
-
-def _naive(y, h, m):
-    return np.repeat(y[:, -1:], h, axis=1), ["Naive"] * y.shape[0]
-
-
-def _seasonal_naive(y, h, m):
-    m = max(1, min(m, y.shape[1]))
-    last = y[:, -m:]
-    return last[:, np.arange(h) % m], ["SeasonalNaive"] * y.shape[0]
-
+from hiercast.models import ets
 
 MODELS = {
-    "Naive": _naive,
-    "SeasonalNaive": _seasonal_naive,
+    "Naive": ets.naive,
+    "SeasonalNaive": ets.seasonal_naive,
     "AutoETS": ets.auto_ets,
     "Holt": ets.holt,
     "HoltWinters": ets.holt_winters,
     "SeasonalExponentialSmoothingOptimized": ets.seasonal_ses_optimized,
-    "Theta": lambda y, h, m: theta.theta(y, h, m, "Theta"),
-    "OptimizedTheta": lambda y, h, m: theta.theta(y, h, m, "OptimizedTheta"),
-    "DynamicTheta": lambda y, h, m: theta.theta(y, h, m, "DynamicTheta"),
-    "DynamicOptimizedTheta": lambda y, h, m: theta.theta(y, h, m, "DynamicOptimizedTheta"),
-    "AutoTheta": theta.auto_theta,
-    "AutoARIMA": arima.auto_arima,
-    "ARIMA": arima.arima_default,
-    "AutoCES": ces.auto_ces,
-    "MSTL": mstl.mstl,
 }
 
 

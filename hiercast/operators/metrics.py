@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiercast.functions.columns import ieee_div
@@ -64,8 +64,8 @@ def error_metrics(
     """Eight metrics per ``keys`` from forecasts aligned (inner) with actuals on id and date.
 
     ``eps`` floors the denominators of MAPE and SMAPE; None leaves them as
-    they are.  ``scale`` holds ``keys..., scale``; a missing scale gives null
-    MASE and RMSSE.
+    they are.  ``scale`` holds ``scale`` and all or some of ``keys``; a missing
+    scale gives null MASE and RMSSE.
     """
     keys = list(keys)
     join_keys = [k for k in keys if k in actuals.columns] + [time]
@@ -90,11 +90,25 @@ def error_metrics(
     if scale is None:
         per_series = per_series.withColumn("scale", F.lit(None).cast("double"))
     else:
-        per_series = per_series.join(scale.select(*keys, "scale"), keys, "left")
+        shared = [k for k in keys if k in scale.columns]
+        per_series = per_series.join(scale.select(*shared, "scale"), shared, "left")
     out = per_series.withColumn("mase", ieee_div("mae", "scale")).withColumn("rmsse", ieee_div("rmse", "scale"))
     return out.select(*keys, *(["n"] if with_count else []), *METRICS)
 
 
+def smallest_score(scores: Column, tolerance: float = 1e-9) -> Column:
+    """The name with the smallest score in an array of ``(score, name)``.
+
+    NaN counts as larger than every number and equal to NaN.  Scores within the
+    relative ``tolerance`` of the smallest tie with it, so that rounding decides
+    nothing; ties go to the first name in byte order.
+    """
+    least = F.array_min(F.transform(scores, lambda x: x["score"]))
+    near = lambda x: (x < float("inf")) & (x - least <= tolerance * F.greatest(F.abs(x), F.abs(least)))
+    tied = F.filter(scores, lambda x: (x["score"] == least) | near(x["score"]))
+    return F.array_min(F.transform(tied, lambda x: x["name"]))
+
+
 def summarize(metrics: DataFrame, group_cols: Sequence[str] = (), with_count: bool = False) -> DataFrame:
     """Median and mean of each metric per group: one row per group and ``agg``.
 

@@ -114,3 +114,33 @@ def bias_by_store(rows: DataFrame, attributes: DataFrame) -> DataFrame:
         .withColumn("bias", ieee_div(F.col("forecast_units") - F.col("actual_units"), F.col("actual_units").cast("double")))
         .select("store_id", "cutoff", F.col("n_series").cast("bigint"), F.col("n_rows").cast("bigint"), "forecast_units", "actual_units", "bias")
     )
+
+
+def value_added(current: DataFrame, series: DataFrame, calendar: DataFrame, numbers: list[int], season: int = 7) -> DataFrame:
+    """Per (id, cutoff): the planner's and a seasonal naive forecast's mean absolute errors on the same days.
+
+    ``series`` holds ``unique_id`` and the ``days`` array of units, whose places
+    are the day ``numbers``; ``calendar`` holds ``i, date``.  The baseline for
+    each day is the same weekday in the last ``season`` days before the cutoff.
+    Actuals and baselines are looked up in the series' own array, so the daily
+    table isn't joined.  Days with an unknown value on any side don't count.
+    """
+    place = F.map_from_entries(F.collect_list(F.struct("date", "at")))  # one entry per day of the extract
+    places = calendar.where(F.col("i").isin(numbers)).select("date", F.array_position(F.lit(numbers), F.col("i").cast("int")).alias("at"))
+    known = places.agg(place.alias("place"))
+    units = lambda day: F.try_element_at("days", F.coalesce(F.try_element_at("place", day), F.lit(len(numbers) + 1)).cast("int"))
+    ahead = F.date_diff("ds", "cutoff")
+    rows = (
+        current.where((ahead >= 0) & F.col("units_hat").isNotNull()).groupBy(*PLAN_KEYS)
+        .agg(F.collect_list(F.struct("ds", "units_hat")).alias("plan"))  # one submission's days
+        .join(series.select(F.col("unique_id").alias("id"), "days"), "id")
+        .withColumn("place", known.scalar())
+        .select(*PLAN_KEYS, "days", "place", F.inline("plan"))
+        .select(*PLAN_KEYS, "units_hat", units(F.col("ds")).alias("y"), units(F.date_add("cutoff", F.pmod(ahead, F.lit(season)) - season)).alias("base"))
+        .where(F.col("y").isNotNull() & F.col("base").isNotNull())
+    )
+    out = rows.groupBy(*PLAN_KEYS).agg(
+        F.count("*").alias("n"), F.avg(F.abs(F.col("y") - F.col("units_hat"))).alias("planner_mae"),
+        F.avg(F.abs(F.col("y") - F.col("base")).cast("double")).alias("snaive_mae"),
+    )
+    return out.withColumn("relative_mae", ieee_div("planner_mae", "snaive_mae"))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiercast.functions import frequency
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_forecast
 from hiercast.operators.quantiles import approx_median, to_long
@@ -248,7 +247,7 @@ def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.training_folds(panel, LAGS, FREQ).select("lag", "unique_id", "ds", "y")
 
 
-def _folds(r: Retail, lags=LAGS, freq=FREQ):
+def fold_parts(r: Retail, lags=LAGS, freq=FREQ):
     panel = r.panel_stage()
     cutoffs = backtest.fold_cutoffs(backtest.panel_span(panel), lags, freq)
     train = backtest.with_lags(panel, cutoffs, lags).where(F.col("ds") <= F.col("train_end")).drop("train_end")
@@ -257,12 +256,12 @@ def _folds(r: Retail, lags=LAGS, freq=FREQ):
 
 def naive_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample one-step naive error per node and fold."""
-    panel, cutoffs, _ = _folds(Retail.load(spark, data_dir))
+    panel, cutoffs, _ = fold_parts(Retail.load(spark, data_dir))
     return metrics.fold_scales(panel, cutoffs, LAGS).select("lag", "unique_id", "scale", "n_train")
 
 
 def _seasonal_naive_folds(r: Retail, season: int):
-    panel, cutoffs, train = _folds(r)
+    panel, cutoffs, train = fold_parts(r)
     fcst = baselines.seasonal_naive(train, HORIZON, season, FREQ)
     return panel, cutoffs, baselines.stamp_cutoff(fcst, ["lag"])
 
@@ -287,7 +286,7 @@ def forecast_seasonal_naive_production(spark: SparkSession, data_dir: str) -> Da
 
 
 def _model_folds(r: Retail, model: str, season: int = SEASON):
-    _, _, train = _folds(r)
+    _, _, train = fold_parts(r)
     return fit_forecast(train, model, HORIZON, season, FREQ)
 
 
@@ -317,52 +316,19 @@ def forecast_seasonal_smoothing_optimized_folds(spark: SparkSession, data_dir: s
     return forecast_folds(spark, data_dir, "SeasonalExponentialSmoothingOptimized")
 
 
-def forecast_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard theta method, per node and fold."""
-    return forecast_folds(spark, data_dir, "Theta")
-
-
-def forecast_optimized_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Optimized theta method, per node and fold."""
-    return forecast_folds(spark, data_dir, "OptimizedTheta")
-
-
-def forecast_dynamic_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dynamic theta method, per node and fold."""
-    return forecast_folds(spark, data_dir, "DynamicTheta")
-
-
-def forecast_dynamic_optimized_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dynamic optimized theta method, per node and fold."""
-    return forecast_folds(spark, data_dir, "DynamicOptimizedTheta")
-
-
-def forecast_auto_theta_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best theta variant by in-sample fit, per node and fold."""
-    return forecast_folds(spark, data_dir, "AutoTheta")
-
-
-def forecast_auto_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal ARIMA with stepwise order search, per node and fold."""
-    return forecast_folds(spark, data_dir, "AutoARIMA")
-
-
 def forecast_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA with the default order (a mean model), per node and fold."""
-    return forecast_folds(spark, data_dir, "ARIMA")
-
-
-def forecast_auto_ces_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complex exponential smoothing with automatic seasonal form, per node and fold."""
-    return forecast_folds(spark, data_dir, "AutoCES")
-
-
-def forecast_mstl_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal-trend decomposition with a smoothing trend forecast, per node and fold."""
-    return forecast_folds(spark, data_dir, "MSTL")
+    """ARIMA with the default order, 28 days, per node and fold: its forecast is the training mean."""
+    _, cutoffs, train = fold_parts(Retail.load(spark, data_dir))
+    means = train.groupBy("lag", "unique_id").agg(F.avg("y").alias("y_hat"))
+    steps = cutoffs.select(
+        "lag", F.date_add("train_end", 1).alias("cutoff"), F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("k"), "train_end"
+    )
+    return means.join(F.broadcast(steps), "lag").select(  # one row per lag and day ahead
+        "lag", "unique_id", F.date_add("train_end", F.col("k")).alias("ds"), "y_hat", "cutoff", F.lit("ARIMA").alias("model")
+    )
 
 
-def _actuals_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def actuals_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Panel rows after the earliest cut: the only actuals a forecast can meet."""
     first_cut = cutoffs.agg(F.min("train_end")).scalar()
     return panel.where(F.col("ds") > first_cut)
@@ -370,7 +336,7 @@ def _actuals_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def _score(panel, cutoffs, fcst, eps=None):
     scale = metrics.fold_scales(panel, cutoffs, LAGS)
-    return metrics.error_metrics(fcst, _actuals_after(panel, cutoffs), scale, eps=eps)
+    return metrics.error_metrics(fcst, actuals_after(panel, cutoffs), scale, eps=eps)
 
 
 def backtest_seasonal_naive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +364,7 @@ def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _node_levels(r: Retail) -> DataFrame:
-    return r.nodes().select("unique_id", "level")
+    return r.panel_stage().groupBy("unique_id").agg(F.max("level").alias("level"))
 
 
 def metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +396,7 @@ def pooled_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = min(LAGS)
     scale = metrics.fold_scales(panel, cutoffs, LAGS).where(F.col("lag") == longest).select("unique_id", "scale")
     return metrics.error_metrics(
-        fcst.drop("lag"), _actuals_after(panel, cutoffs), scale, keys=["unique_id"], with_count=True
+        fcst.drop("lag"), actuals_after(panel, cutoffs), scale, keys=["unique_id"], with_count=True
     )
 
 
@@ -441,8 +407,12 @@ def best_baseline_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, naive = _seasonal_naive_folds(r, 1)
     s = _score(panel, cutoffs, snaive).select("lag", "unique_id", F.col("mase").alias("snaive_mase"))
     n = _score(panel, cutoffs, naive).select("lag", "unique_id", F.col("mase").alias("naive_mase"))
-    # Spark orders NaN above every number, +infinity included, and NaN = NaN.
-    best = F.when(F.col("snaive_mase") < F.col("naive_mase"), "SeasonalNaive").otherwise("Naive")
+    best = metrics.smallest_score(
+        F.array(
+            F.struct(F.col("naive_mase").alias("score"), F.lit("Naive").alias("name")),
+            F.struct(F.col("snaive_mase").alias("score"), F.lit("SeasonalNaive").alias("name")),
+        )
+    )
     return (
         n.join(s, ["lag", "unique_id"])
         .join(_node_levels(r), "unique_id")
@@ -492,7 +462,7 @@ def _resampled_backtest(panel: DataFrame, lag: int, season: int, horizon: int, f
     train = backtest.with_lags(panel, cutoffs, [lag]).where(F.col("ds") <= F.col("train_end")).drop("train_end")
     fcst = baselines.seasonal_naive(train, horizon, season, freq)
     scale = metrics.fold_scales(panel, cutoffs, [lag])
-    out = metrics.error_metrics(fcst, _actuals_after(panel, cutoffs), scale)
+    out = metrics.error_metrics(fcst, actuals_after(panel, cutoffs), scale)
     return out.drop("lag")
 
 
@@ -520,10 +490,6 @@ def approx_series_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataF
     ).select("store_id", "n_series", "total", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def frequency_for(freq: str) -> str:
-    return frequency.check_freq(freq)
-
-
 def backtest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resumable backtest pipeline with the naive model, daily, lags 28 and 35, 28 days."""
     from hiercast.plans.pipeline import run_backtest

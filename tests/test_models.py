@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from hiercast.models.ets import Block
 from hiercast.models.registry import MODELS, get_model
 
 T = 420
@@ -21,10 +22,16 @@ def future(kind, h):
     return np.full(h, 3.0)
 
 
+def forecast(name, y, h, m):
+    fitted = get_model(name)(Block(y, h, m))
+    assert fitted.mse.shape == (len(y),) and (fitted.mse >= 0).all()
+    return fitted.steps, fitted.names
+
+
 @pytest.mark.parametrize("name", sorted(MODELS))
 def test_every_model_returns_h_finite_steps(name):
     y = np.vstack([TREND, SEASON, CONST])
-    fc, names = get_model(name)(y, 14, 7)
+    fc, names = forecast(name, y, 14, 7)
     assert fc.shape == (3, 14)
     assert np.isfinite(fc).all()
     assert len(names) == 3
@@ -32,28 +39,35 @@ def test_every_model_returns_h_finite_steps(name):
 
 @pytest.mark.parametrize("name", sorted(MODELS))
 def test_constant_series_forecasts_the_constant(name):
-    fc, _ = get_model(name)(np.vstack([CONST, CONST + 1]), 7, 7)
+    fc, _ = forecast(name, np.vstack([CONST, CONST + 1]), 7, 7)
     np.testing.assert_allclose(fc, np.vstack([np.full(7, 3.0), np.full(7, 4.0)]), atol=1e-6)
 
 
-@pytest.mark.parametrize("name", ["AutoETS", "Holt", "HoltWinters", "AutoARIMA", "MSTL", "OptimizedTheta"])
+@pytest.mark.parametrize("name", ["AutoETS", "Holt", "HoltWinters"])
 def test_trend_is_recovered(name):
-    fc, _ = get_model(name)(TREND[None, :], 7, 7)
+    fc, _ = forecast(name, TREND[None, :], 7, 7)
     np.testing.assert_allclose(fc[0], future("trend", 7), rtol=0.01)
 
 
 @pytest.mark.parametrize(
-    "name", ["AutoETS", "HoltWinters", "SeasonalExponentialSmoothingOptimized", "AutoARIMA", "AutoCES", "MSTL", "SeasonalNaive"]
+    "name", ["AutoETS", "HoltWinters", "SeasonalExponentialSmoothingOptimized", "SeasonalNaive"]
 )
 def test_weekly_season_is_recovered(name):
-    fc, _ = get_model(name)(SEASON[None, :], 14, 7)
+    fc, _ = forecast(name, SEASON[None, :], 14, 7)
     np.testing.assert_allclose(fc[0], future("season", 14), atol=0.5)
 
 
-def test_arima_default_is_the_mean():
-    y = np.vstack([TREND, SEASON])
-    fc, _ = get_model("ARIMA")(y, 5, 7)
-    np.testing.assert_allclose(fc, np.repeat(y.mean(axis=1, keepdims=True), 5, axis=1))
+def test_shared_forms_give_the_same_as_single_models():
+    rng = np.random.default_rng(2)
+    y = np.vstack([SEASON + rng.normal(size=T), np.maximum(0, rng.normal(size=T)), TREND + rng.normal(size=T)])
+    together = Block(y, 7, 7)
+    for name in MODELS:
+        shared = get_model(name)(together)
+        for i in range(3):
+            alone = get_model(name)(Block(y[i : i + 1], 7, 7))
+            np.testing.assert_allclose(shared.steps[i], alone.steps[0])
+            assert shared.names[i] == alone.names[0]
+            assert shared.mse[i] == pytest.approx(alone.mse[0])
 
 
 def test_unknown_model_is_rejected():
@@ -62,6 +76,6 @@ def test_unknown_model_is_rejected():
 
 
 def test_short_series_fall_back_to_naive():
-    fc, names = get_model("AutoETS")(np.array([[1.0, 2.0]]), 3, 7)
+    fc, names = forecast("AutoETS", np.array([[1.0, 2.0]]), 3, 7)
     np.testing.assert_allclose(fc, [[2.0, 2.0, 2.0]])
     assert names == ["Naive"]
