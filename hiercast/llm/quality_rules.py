@@ -1,13 +1,14 @@
 """Quality rules: fixed text statistics and a hashed n-gram likelihood ratio.
 
-Each word and word pair is counted by its 64-bit hash, so that the table grows
-with the corpus and n-grams don't blur each other.  Its count in trusted
-documents is compared with what the whole corpus would give; a document's score
-is the mean log ratio of its n-grams.
+Each word and word pair is hashed to one of many cells; their number grows with
+the corpus.  A cell's count in trusted documents is compared with what the whole
+corpus would give; a document's score is the mean log ratio of its n-grams.
 """
 
 from __future__ import annotations
 
+from math import log2, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,10 @@ from hiercast.llm.common import SPACE_CHARS, bind, words
 from hiercast.sources.store import materialize
 
 WINDOW = 8
-#: N-grams with at least this share of all places are sent to all tasks; there can't be more than its inverse.
-COMMON = 1 / (1 << 20)
+#: Cells per root of the number of n-grams, as vocabularies grow about like that root.
+CELLS = 128
+#: With more cells than this, n-grams are shuffled to their ratios instead of sending all ratios to every task.
+MOST_SENT = 1 << 23
 
 
 def _covered_by_repeats(order: Column) -> Column:
@@ -43,16 +46,12 @@ def _repeat_words(hashes: Column) -> Column:
     return F.when((last < 2) | (bind(threes, repeated) < WINDOW - 2), F.lit(0)).otherwise(bind(windows, found))
 
 
-def measure(rows: DataFrame) -> DataFrame:
-    """``key, row``, the fixed statistics and the word hashes of each ``text`` (null: no words)."""
-    whole = F.coalesce(F.col("text"), F.lit(""))
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` (``key, text``) with the fixed statistics and the word ``hashes`` instead of the text (null: no words)."""
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(SPACE_CHARS)) != "")
-    split = rows.select("key", "row", whole.alias("text")).select(
-        "*", words(F.col("text")).alias("words")
-    )
+    split = docs.select("key", F.coalesce(F.col("text"), F.lit("")).alias("text")).select("*", words(F.col("text")).alias("words"))
     return split.select(
         "key",
-        "row",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size(F.split("text", r"[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
@@ -61,42 +60,32 @@ def measure(rows: DataFrame) -> DataFrame:
     ).withColumn("n_repeat_words", bind(F.col("hashes"), _repeat_words).cast("long"))
 
 
-def ngrams(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and the hash ``gram`` of every word and pair of neighbouring words in ``hashes``."""
-    placed = rows.select(*keep, "hashes", F.posexplode("hashes").alias("at", "word"))
+def ngram_cells(rows: DataFrame, keep: list[str], cells: int) -> DataFrame:
+    """``keep`` and the ``cell`` of every word and pair of neighbouring words in ``hashes``; null for a text without words."""
+    placed = rows.select(*keep, "hashes", F.posexplode_outer("hashes").alias("at", "word"))
     after = F.get("hashes", F.col("at") + 1)
     both = F.array(F.col("word"), F.when(after.isNotNull(), F.xxhash64("word", after)))
-    return placed.select(*keep, F.explode(both).alias("gram")).where(F.col("gram").isNotNull())
+    grams = placed.select(*keep, "at", F.explode(both).alias("gram")).where(F.col("gram").isNotNull() | F.col("at").isNull())
+    return grams.select(*keep, F.col("gram").bitwiseAND(F.lit(cells - 1)).alias("cell"))
 
 
-def likelihood_ratios(rows: DataFrame, prior: float = 5.0) -> DataFrame:
-    """``gram, ratio, common`` for every n-gram: log of its trusted count over the expectation.
+def cell_number(docs: DataFrame) -> int:
+    """A power of two that grows with the root of the corpus's number of n-grams, about two for six bytes of text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 << max(16, round(log2(CELLS * sqrt(size / 3 + 1))))
 
-    ``rows`` holds ``hashes`` and ``good``, which is null for documents that are
-    not trusted.  ``prior`` pseudo-counts keep rare n-grams near zero.
-    """
-    counts = materialize(
-        ngrams(rows, ["good"]).groupBy("gram").agg(F.count("*").alias("n"), F.count("good").alias("good")), "ngram-counts"
-    )
-    total, good = counts.agg(F.sum("n"), F.sum("good")).first()
-    share = (good or 0) / (total or 1)
-    ratio = F.log((F.col("good") + prior) / (F.col("n") * share + prior))
-    return counts.select("gram", ratio.alias("ratio"), (F.col("n") >= COMMON * (total or 0)).alias("common"))
 
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, cells: int, prior: float = 5.0) -> DataFrame:
+    """``cell, ratio`` for every cell in use: log of its trusted count over the expectation.
 
-def mean_ratios(rows: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``row, score``: the mean ratio of each text's n-grams; no row for texts without words.
-
-    Common n-grams, most of all places, are looked up where the text is; only
-    the others are shuffled, and none of these is frequent enough to fill a task.
+    ``prior`` pseudo-counts keep rare cells near zero.
     """
-    common = F.broadcast(ratios.where("common").select("gram", "ratio"))
-    placed = ngrams(rows, ["row"]).join(common, "gram", "left")
-    sums = [F.sum("ratio").alias("total"), F.count("*").alias("n")]
-    near = placed.where(F.col("ratio").isNotNull()).groupBy("row").agg(*sums)
-    rare = ratios.where("not common").select("gram", "ratio").hint("merge")
-    far = placed.where(F.col("ratio").isNull()).select("row", "gram").join(rare, "gram").groupBy("row").agg(*sums)
-    return near.union(far).groupBy("row").agg((F.sum("total") / F.sum("n")).alias("score"))
+    hashed = docs.join(trusted, "key", "left").select("good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    counts = ngram_cells(hashed, ["good"], cells).where("cell is not null").groupBy("cell")
+    counts = materialize(counts.agg(F.count("*").alias("n"), F.count("good").alias("good")), "ngram-counts")
+    total, good = counts.agg(F.sum("n"), F.sum("good")).first()
+    share = (good or 0) / (total or 1)
+    return counts.select("cell", F.log((F.col("good") + prior) / (F.col("n") * share + prior)).alias("ratio"))
 
 
 def judge_quality(
@@ -105,23 +94,26 @@ def judge_quality(
     key: str = "doc_id",
     text: str = "text",
     min_score: float = -0.12,
+    cells: int | None = None,
 ) -> DataFrame:
     """One row per document: ids, fixed statistics, ``base_failed``, ``score`` and ``kept``.
 
     ``trusted`` holds the ids of trusted documents.  A null or empty text has no
     words and fails the fixed rules.  Rows that repeat an id are judged one by
     one.  Without trusted documents every ratio is zero, and the fixed
-    rules alone decide.
+    rules alone decide.  ``cells`` is the number of cells for n-grams, a power of
+    two; by default it follows from the corpus.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias("key")).distinct().withColumn("good", F.lit(1))
-    ids = ids.hint("merge")  # labels grow with the corpus, so they are not broadcast
-    flagged = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(ids, "key", "left")
-    # Written once, as the row numbers must stay the same for all that follows.
-    rows = materialize(flagged.withColumn("row", F.monotonically_increasing_id()), "quality-texts")
-    hashed = rows.select("row", "good", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    scores = mean_ratios(hashed, likelihood_ratios(hashed))
+    # Stored first, so that its size decides whether it is broadcast.
+    ids = materialize(trusted.select(F.col(trusted.columns[0]).alias("key")).distinct(), "trusted").withColumn("good", F.lit(1))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    cells = cells or cell_number(texts)
+    ratios = likelihood_ratios(texts, ids, cells)
+    ratios = F.broadcast(ratios) if cells <= MOST_SENT else ratios.hint("merge")
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scored = measure(rows).select("row", "key", *numbers).join(scores.hint("merge"), "row", "left")
+    rows = measure(texts).withColumn("row", F.monotonically_increasing_id())
+    placed = ngram_cells(rows, ["row", "key", *numbers], cells).join(ratios, "cell", "left")
+    scored = placed.groupBy("row", "key").agg(*[F.max(n).alias(n) for n in numbers], F.avg("ratio").alias("score"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return scored.select(
         F.col("key").alias(key), *numbers, failed.alias("base_failed"), F.coalesce("score", F.lit(0.0)).alias("score")

@@ -57,7 +57,7 @@ def test_quality_score_keeps_many_ngrams_apart(spark):
     for i in range(600):  # two vocabularies of 60,000 words each, every word in about five texts
         rows.append((i, " ".join(f"{'good' if i % 2 else 'junk'}{x}" for x in rng.integers(0, 60_000, 1000))))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in quality_rules.judge_quality(docs, docs.where("doc_id % 2 = 1").select("doc_id")).collect()}
+    scores = {r.doc_id: r.score for r in quality_rules.judge_quality(docs, docs.where("doc_id % 2 = 1").select("doc_id"), cells=1 << 40).collect()}
     grams, good = Counter(), Counter()
     own = {i: (w := t.split()) + list(zip(w, w[1:])) for i, t in rows}
     for i, g in own.items():
@@ -66,6 +66,8 @@ def test_quality_score_keeps_many_ngrams_apart(spark):
     share = good.total() / grams.total()
     for i in range(0, 600, 50):
         assert scores[i] == pytest.approx(np.mean([np.log((good[g] + 5) / (grams[g] * share + 5)) for g in own[i]]), abs=1e-9)
+    shared = quality_rules.judge_quality(docs, docs.where("doc_id % 2 = 1").select("doc_id")).collect()
+    assert min(r.score for r in shared if r.doc_id % 2) > 0 > max(r.score for r in shared if not r.doc_id % 2)
 
 
 def line_key(line):
