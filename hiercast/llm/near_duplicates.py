@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from hiercast.llm.common import words
@@ -29,6 +28,9 @@ REGISTERS = BANDS * ROWS
 #: Words that a task sketches at a time; a longer text is sketched alone.
 WORDS_AT_ONCE = 400_000
 
+#: Cells in which shingles are counted to tell rare from frequent ones.
+CELLS = 1 << 18
+
 _U = np.uint64
 
 
@@ -164,16 +166,49 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     return pairs.join(shingles, "key").join(other, "centre").where(alike).select(pairs.columns)
 
 
-def _rare_shingles(shingles: DataFrame, similarity: float) -> DataFrame:
+def _cell_uses(shingles: DataFrame) -> np.ndarray:
+    """How often the shingles of each of ``CELLS`` cells occur; a frequent shingle makes its cell frequent."""
+
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(zero_copy_only=False) & (CELLS - 1), minlength=CELLS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["cell", "n"])
+
+    found = shingles.select("shingles").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    uses = np.zeros(CELLS, np.int64)
+    uses[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return uses
+
+
+def _rare_shingles(shingles: DataFrame, uses: np.ndarray, similarity: float) -> DataFrame:
     """``key, place, shingle``: the rarest shingles of each document, one of which every text like it has too.
 
     Two sets that are alike share so much that they can't differ in all of
     these.  ``place`` counts from 1, the rarest, in one order for all documents.
+    Any such order loses no link; this one goes by the ``uses`` of a shingle's cell,
+    which needs no join and leaves only about a fifth of all shingles to shuffle.
     """
-    each = shingles.select("key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    uses = each.groupBy("shingle").agg(F.count("*").alias("uses"))
-    ranked = each.join(uses, "shingle").withColumn("place", F.row_number().over(W.partitionBy("key").orderBy("uses", "shingle")))
-    return ranked.where(F.col("place") <= F.col("n") - F.ceil(similarity * F.col("n") - 1e-9) + 1).select("key", "place", "shingle")
+
+    def choose(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in _in_parts(batches, 1):
+            lists = batch.column(1)
+            bounds = np.asarray(lists.offsets, np.int64)
+            value, n = lists.flatten().to_numpy(zero_copy_only=False), np.diff(bounds)
+            owner = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((value, uses[value & (CELLS - 1)], owner))
+            place = np.arange(len(value)) - np.repeat(bounds[:-1] - bounds[0], n) + 1
+            keep = place <= (n - np.ceil(similarity * n - 1e-9) + 1)[owner]
+            columns = [batch.column(0).take(pa.array(owner[keep])), pa.array(place[keep].astype(np.int32)), pa.array(value[order][keep])]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "place", "shingle"])
+
+    kind = shingles.schema["key"].dataType.simpleString()
+    return shingles.select("key", "shingles").mapInArrow(choose, f"key {kind}, place int, shingle int")
 
 
 def _links_across(placed: DataFrame, members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -194,7 +229,7 @@ def _links_across(placed: DataFrame, members: DataFrame, shingles: DataFrame, si
     )
     near = placed.where("key != centre").join(apart.select("band").distinct(), "band").select("key").distinct()
     rare = materialize(
-        _rare_shingles(shingles.join(near, "key"), similarity).join(members, "key")
+        _rare_shingles(shingles.join(near, "key"), _cell_uses(shingles), similarity).join(members, "key")
         .join(apart.select("key", F.lit(True).alias("apart")).distinct(), "key", "left"),
         "near-rare",
     )
