@@ -10,8 +10,10 @@ labeler is, and the resulting probabilities train the final span classifier.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -54,7 +56,7 @@ def base_spans(text: str) -> list[Span]:
     """Spans of the four fixed kinds, by start and then kind."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
@@ -93,18 +95,21 @@ Pattern = tuple[str, int, int, int, int]
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, Pattern]]:
-    """Further spans that no fixed one overlaps, with the votes (1 for, 0 against) of each labeler.
+    """Further spans that none of the ``taken`` ones (sorted by start) overlaps, with the votes (1 for, 0 against) of each labeler.
 
     A pattern is the kind, the votes of format, gazetteer and context, and the
     length class; it is all that the final classifier sees.
     """
     digits = re.search("[0-9]", text) is not None
+    starts = [s for s, _, _ in taken]
+    reach = list(accumulate((e for _, e, _ in taken), max))  # the farthest end of all spans up to each one
     for kind, look in _LOOK.items():
         if kind != "name" and not digits:
             continue
         for m in look.finditer(text):
             a, b = m.span()
-            if any(a < e and s < b for s, e, _ in taken):
+            before_end = bisect_left(starts, b)
+            if before_end and reach[before_end - 1] > a:
                 continue
             before, value = text[max(0, a - 30) : a], m[0]
             listed = value.split()[0] in GIVEN_NAMES if kind == "name" else not _KNOWN_CODES.search(before[-12:] + value)

@@ -53,7 +53,20 @@ def problem(value, schema: dict, path: str = "$") -> str | None:
 
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def parse_arguments(text: str | None) -> dict | None:
+    """The JSON object in ``text``; None for anything that isn't one or can't be written again as valid JSON.
+
+    That rules out NaN, infinite numbers, half surrogate pairs and nesting beyond what the parser follows.
+    """
+    try:
+        value = json.loads(text) if text is not None else None
+        canonical(value).encode()
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -109,19 +122,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         for batch in batches:
             found = []
             for r in batch.itertuples(index=False):
-                try:
-                    arguments = json.loads(r.arguments) if r.arguments is not None else None
-                except ValueError:
-                    arguments = None
+                arguments = parse_arguments(r.arguments)
                 schema = schemas.get(r.name)
                 if schema is None:
                     wrong = "unknown tool"
-                elif not isinstance(arguments, dict):
+                elif arguments is None:
                     wrong = "arguments are not a JSON object"
                 else:
                     wrong = problem(arguments, schema)
                 status = "invalid" if wrong else "cycle" if r.depth < 0 else "ok" if r.answered else "unanswered"
-                message = {"id": r.call, "name": r.name, "arguments": arguments if isinstance(arguments, dict) else r.arguments, "result": r.content if r.answered else None}
+                message = {"id": r.call, "name": r.name, "arguments": r.arguments if arguments is None else arguments, "result": r.content if r.answered else None}
                 found.append((status, wrong, canonical(message)))
             yield batch[["conv", "call", "turn", "depth"]].assign(**{n: [f[i] for f in found] for i, n in enumerate(("status", "problem", "message"))})
 

@@ -305,3 +305,22 @@ def test_registers_estimate_probability_jaccard():
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(0, 40)] + [(101, 100)], "key long, centre long")
     assert {r.key: r.group for r in near_duplicates.components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_personal_data_in_texts_with_many_spans():
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}1.2.3.4 {zeros}.0.0.0 {zeros}256.1.1.1") == [(0, 5007, "ip"), (5008, 10014, "ip")]
+    # made-up spans: further ones between, inside and across the fixed ones
+    text = "a@b.org 123-45-6789 x@123-45-6789.com 987-65-4321 " * 2000
+    taken = personal_data.base_spans(text)
+    plain = [m.span() for m in re.finditer(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", text)]
+    inside = {i for a, b, _ in taken for i in range(a, b)}
+    want = [s for s in plain if not inside & set(range(*s))]
+    assert [(a, b) for (a, b, kind), _ in personal_data.candidates(text, taken) if kind == "ssn"] == want
+
+
+def test_empty_tables(no_docs):
+    assert quality_rules.judge_quality(no_docs, no_docs.select("doc_id")).count() == 0
+    assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+    assert packing.pack_documents(no_docs).count() == 0
+    assert personal_data.find_personal_data(no_docs).count() == 0

@@ -53,6 +53,20 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert all(json.loads(r.message) for r in got.values())
 
 
+def test_arguments_that_are_no_json_objects_do_not_end_the_job(spark):
+    nested = '{"q":' * 100_000 + "1" + "}" * 100_000  # made-up arguments
+    broken = [nested, '{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', "[1]", "", None]
+    assert [tool_calls.parse_arguments(x) for x in broken] == [None] * len(broken)
+    assert tool_calls.parse_arguments('{"a": [1.5, "é"]}') == {"a": [1.5, "é"]}
+    calls = spark.createDataFrame(
+        [(1, i, str(i), "f", x, None) for i, x in enumerate(broken)], "conv_id long, turn long, call_id string, name string, arguments string, needs string"
+    )
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    got = tool_calls.link_tool_calls(calls, results, {"f": {}}).collect()
+    assert [r.status for r in got] == ["invalid"] * len(broken)
+    assert tool_calls.link_tool_calls(calls.limit(0), results, {"f": {}}).count() == 0
+
+
 def test_schema_problems():
     schema = {"type": "object", "properties": {"n": {"type": "integer", "minimum": 1}, "k": {"enum": ["a"]}, "l": {"items": {"type": "string"}}}, "additionalProperties": False}
     assert tool_calls.problem({"n": 2, "k": "a", "l": ["x"]}, schema) is None
