@@ -31,6 +31,9 @@ WORDS_AT_ONCE = 400_000
 #: Cells in which shingles are counted to tell rare from frequent ones.
 CELLS = 1 << 18
 
+#: Keys that are sent to all tasks rather than shuffled with what they select.
+MOST_SENT = 1 << 22
+
 _U = np.uint64
 
 
@@ -146,6 +149,12 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(measure, f"key {kind}, h1 long, h2 long, bands array<long>, shingles array<int>")
 
 
+def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys; long rows only move if the keys are too many to be sent to them."""
+    keys = materialize(keys.distinct(), "near-keys")
+    return rows.join(F.broadcast(keys) if keys.count() <= MOST_SENT else keys, "key")
+
+
 def _with_centres(slots: DataFrame) -> DataFrame:
     """Every slot with the centre of its bucket: the document that shares buckets with most others."""
     reach = slots.groupBy("key").agg(F.sum("size").alias("reach"))
@@ -227,9 +236,9 @@ def _links_across(placed: DataFrame, members: DataFrame, shingles: DataFrame, si
         .where("size > 2 and group != centre_group").select("band", "key"),  # of two documents, one is the centre
         "near-apart",
     )
-    near = placed.where("key != centre").join(apart.select("band").distinct(), "band").select("key").distinct()
+    near = placed.where("key != centre").join(apart.select("band").distinct(), "band").select("key")
     rare = materialize(
-        _rare_shingles(shingles.join(near, "key"), _cell_uses(shingles), similarity).join(members, "key")
+        _rare_shingles(_of_keys(shingles, near), _cell_uses(shingles), similarity).join(members, "key")
         .join(apart.select("key", F.lit(True).alias("apart")).distinct(), "key", "left"),
         "near-rare",
     )
@@ -283,13 +292,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = sketches.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count("*").alias("n_copies"))
     first = copies.select(F.col("first").alias("key"))
     slots = (
-        sketches.select("key", F.size("shingles").alias("n"), F.explode("bands").alias("band")).join(first, "key")
-        .select("band", "key", "n")
+        sketches.select("key", F.size("shingles").alias("n"), "bands").join(first, "key")
+        .select(F.explode("bands").alias("band"), "key", "n")
     )
     sizes = slots.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = materialize(slots.join(sizes, "band"), "near-slots")
     shingles = materialize(  # of the few documents that share a band with another
-        sketches.select("key", "shingles").join(shared.select("key").distinct(), "key"), "near-shingles"
+        _of_keys(sketches.select("key", "shingles"), shared.select("key")), "near-shingles"
     )
     placed = materialize(_with_centres(shared), "near-placed")
     pairs = placed.where((F.col("key") != F.col("centre")) & _near_size("n", "centre_n", similarity)).select("key", "centre").distinct()
