@@ -18,7 +18,7 @@ from hiercast.sources.store import materialize
 WINDOW = 8
 #: Cells per root of the number of n-grams, as vocabularies grow about like that root.
 CELLS = 128
-#: With more cells than this, n-grams are shuffled to their ratios instead of sending all ratios to every task.
+#: Up to so many trusted ids, and so many cells, are sent to every task; beyond that texts and n-grams are shuffled to them.
 MOST_SENT = 1 << 23
 
 
@@ -104,12 +104,11 @@ def judge_quality(
     rules alone decide.  ``cells`` is the number of cells for n-grams, a power of
     two; by default it follows from the corpus.
     """
-    # Stored first, so that its size decides whether it is broadcast.
-    ids = materialize(trusted.select(F.col(trusted.columns[0]).alias("key")).distinct(), "trusted").withColumn("good", F.lit(1))
+    ids = materialize(trusted.select(F.col(trusted.columns[0]).alias("key")).distinct(), "trusted")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     cells = cells or cell_number(texts)
-    ratios = likelihood_ratios(texts, ids, cells)
-    ratios = F.broadcast(ratios) if cells <= MOST_SENT else ratios.hint("merge")
+    sent = lambda table, size: F.broadcast(table) if size <= MOST_SENT else table.hint("merge")
+    ratios = sent(likelihood_ratios(texts, sent(ids.withColumn("good", F.lit(1)), ids.count()), cells), cells)
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rows = measure(texts).withColumn("row", F.monotonically_increasing_id())
     placed = ngram_cells(rows, ["row", "key", *numbers], cells).join(ratios, "cell", "left")
