@@ -20,6 +20,8 @@ WINDOW = 8
 CELLS = 128
 #: Up to so many trusted ids, and so many cells, are sent to every task; beyond that texts and n-grams are shuffled to them.
 MOST_SENT = 1 << 23
+#: Bytes of text whose n-grams a task counts, at least, so that most counts of a cell are added up before the shuffle.
+COUNTED_AT_ONCE = 100_000_000
 
 
 def _covered_by_repeats(order: Column) -> Column:
@@ -69,9 +71,8 @@ def ngram_cells(rows: DataFrame, keep: list[str], cells: int) -> DataFrame:
     return grams.select(*keep, F.col("gram").bitwiseAND(F.lit(cells - 1)).alias("cell"))
 
 
-def cell_number(docs: DataFrame) -> int:
-    """A power of two that grows with the root of the corpus's number of n-grams, about two for six bytes of text."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def cell_number(size: int) -> int:
+    """A power of two that grows with the root of the number of n-grams in ``size`` bytes, about two for six bytes."""
     return 1 << max(16, round(log2(CELLS * sqrt(size / 3 + 1))))
 
 
@@ -106,9 +107,11 @@ def judge_quality(
     """
     ids = materialize(trusted.select(F.col(trusted.columns[0]).alias("key")).distinct(), "trusted")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cells = cells or cell_number(texts)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = cells or cell_number(size)
+    counted = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, size // COUNTED_AT_ONCE))
     sent = lambda table, size: F.broadcast(table) if size <= MOST_SENT else table.hint("merge")
-    ratios = sent(likelihood_ratios(texts, sent(ids.withColumn("good", F.lit(1)), ids.count()), cells), cells)
+    ratios = sent(likelihood_ratios(counted, sent(ids.withColumn("good", F.lit(1)), ids.count()), cells), cells)
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rows = measure(texts).withColumn("row", F.monotonically_increasing_id())
     placed = ngram_cells(rows, ["row", "key", *numbers], cells).join(ratios, "cell", "left")
