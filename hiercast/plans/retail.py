@@ -17,7 +17,7 @@ from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_forecast
 from hiercast.operators.quantiles import approx_median, to_long
 from hiercast.sources import tables
-from hiercast.sources.store import materialize
+from hiercast.sources.store import current_version, materialize, publish
 
 # Deployed backtest settings: daily data, two folds four and five weeks back,
 # four weeks ahead, weekly season.
@@ -94,8 +94,9 @@ def series_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Problems of the wide extract, one row per id and problem."""
-    return prepare.validate_sales_wide(tables.read_sales_wide(spark, data_dir))
+    """Problems of the wide extract, one row per id and problem; published as a table."""
+    publish(prepare.validate_sales_wide(tables.read_sales_wide(spark, data_dir)), "sales-problems", data_dir)
+    return current_version(spark, "sales-problems", data_dir)
 
 
 def series_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +130,10 @@ def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_n_series(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The first ``n`` valid series in id order with all their prepared rows."""
+    """The first ``n`` valid series in id order with all their prepared rows; their attributes are published as a table."""
     r = Retail.load(spark, data_dir)
     keep = prepare.first_series(r.attributes(), n)
+    publish(r.attributes().join(keep.select("unique_id"), "unique_id", "left_semi"), "first-series", data_dir)
     rows = prepare.prepare_sales(r.wide, r.calendar, r.prices, series=keep)
     return rows.select("unique_id", "i", "date", "unit_sales", "sell_price", "dollar_sales")
 
@@ -279,10 +281,11 @@ def forecast_seasonal_naive_folds(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def forecast_seasonal_naive_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal naive forecasts for the 28 days after the extract (nothing held out)."""
+    """Seasonal naive forecasts for the 28 days after the extract (nothing held out); a rerun replaces the published table."""
     panel = Retail.load(spark, data_dir).panel_stage()
     fcst = baselines.seasonal_naive(panel, HORIZON, SEASON, FREQ, keys=["unique_id"])
-    return baselines.stamp_cutoff(fcst, []).select("unique_id", "ds", "y_hat", "cutoff")
+    publish(baselines.stamp_cutoff(fcst, []).select("unique_id", "ds", "y_hat", "cutoff"), "seasonal-naive-forecast", data_dir)
+    return current_version(spark, "seasonal-naive-forecast", data_dir)
 
 
 def _model_folds(r: Retail, model: str, season: int = SEASON):
