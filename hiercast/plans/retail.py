@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_forecast
 from hiercast.operators.quantiles import approx_median, to_long
+from hiercast.operators.smoothing import smooth_seasons
 from hiercast.sources import tables
 from hiercast.sources.store import current_version, materialize, publish
 
@@ -316,7 +317,9 @@ def forecast_holt_winters_folds(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_seasonal_smoothing_optimized_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple smoothing per weekday position with fitted weights, per node and fold."""
-    return forecast_folds(spark, data_dir, "SeasonalExponentialSmoothingOptimized")
+    _, _, train = fold_parts(Retail.load(spark, data_dir))
+    fcst = baselines.stamp_cutoff(materialize(smooth_seasons(train, HORIZON, SEASON, FREQ), "smoothed"), ["lag"])
+    return fcst.select("lag", "unique_id", "ds", "y_hat", "cutoff", F.lit("SeasonalESOptimized").alias("model"))
 
 
 def forecast_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:

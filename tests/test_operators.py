@@ -25,6 +25,13 @@ def brute_median(values):
     return (a + b) / 2
 
 
+def test_exact_median_of_many_values_and_one_repeated_value(spark):
+    spread = spark.range(30_001).select(F.lit("spread").alias("g"), ((F.col("id") * 7919) % 30_001).cast("double").alias("v"))
+    same = spark.range(20_000).select(F.lit("same").alias("g"), F.lit(3.5).alias("v"))
+    got = {r.g: r["median"] for r in exact_median(spread.union(same), ["g"], few=50).collect()}
+    assert got == {"spread": 15_000.0, "same": 3.5}
+
+
 values = st.lists(
     st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5, float("inf"), float("-inf"), float("nan")]), st.floats(-5, 5)),
     min_size=0,
@@ -33,13 +40,13 @@ values = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(values, min_size=1, max_size=3))
-def test_exact_median_matches_brute_force(spark, groups):
+@given(st.lists(values, min_size=1, max_size=3), st.sampled_from([2, 1000]))
+def test_exact_median_matches_brute_force(spark, groups, few):
     rows = [(g, v) for g, vals in enumerate(groups) for v in vals]
     df = spark.createDataFrame(rows, "g int, v double") if rows else None
     if df is None:
         return
-    got = {r["g"]: r["median"] for r in exact_median(df, ["g"]).collect()}
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], few=few).collect()}
     for g, vals in enumerate(groups):
         if not vals:
             continue
