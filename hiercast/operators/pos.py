@@ -69,6 +69,19 @@ def late_lines(lines: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     )
 
 
+def daily_series_units(raw: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
+    """``unique_id, ds, feed_units, late_units`` from each line once, as first delivered, however late.
+
+    ``late_units`` is the part that arrived more than ``late_hours`` after the sale.
+    """
+    first = F.min_by(F.struct("store_id", "item_id", "sold_at", "quantity"), "received_at").alias("first")
+    lines = raw.groupBy("line_id").agg(F.min("received_at").alias("received_at"), first).select("received_at", "first.*")
+    units = F.coalesce("quantity", F.lit(0))
+    return lines.groupBy(F.concat_ws("_", "item_id", "store_id").alias("unique_id"), F.to_date("sold_at").alias("ds")).agg(
+        F.sum(units).alias("feed_units"), F.sum(F.when(on_time(late_hours), F.lit(0)).otherwise(units)).alias("late_units")
+    )
+
+
 def counted_lines(raw: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Each line once, as first delivered, when that delivery was on time."""
     return line_partials(raw).where(on_time(late_hours)).drop("n_deliveries")
