@@ -1,7 +1,7 @@
 """Tool calls in chats: link calls with results, order them, validate, serialise.
 
 Calls and results meet in a hash join on their identifier.  A call may name the
-call whose result it uses; its depth in that chain gives an order in which
+calls whose results it uses; its depth in that graph gives an order in which
 everything a call needs comes before it.
 """
 
@@ -69,39 +69,74 @@ def parse_arguments(text: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def call_depths(calls: DataFrame) -> DataFrame:
-    """``conv, call, depth``: 0 for calls that need no other, -1 within or behind a cycle.
+def _chains(edges: DataFrame, calls: DataFrame) -> DataFrame:
+    """``conv, call, at, depth, more``: the end of each call's chain of single needs, and the steps to it.
 
-    Each round doubles how far every call looks along its chain, so a chain of a
-    million calls takes twenty joins and no conversation gathers in one task.
+    A chain ends at a call with no need or several.  Each round doubles how far
+    every call looks, so a chain of a million calls takes twenty joins and no
+    conversation gathers in one task.  ``more`` stays above 0 on the way to a cycle.
     """
-    keys = calls.select("conv", "call", "needs").dropDuplicates(["conv", "call"])
-    known = keys.select("conv", F.col("call").alias("needs"), F.lit(True).alias("known"))
+    single = edges.groupBy("conv", "call").agg(F.count("*").alias("n"), F.min("needs").alias("at")).where("n = 1")
+    step = F.col("n").isNotNull().cast("long")
     hops = materialize(
-        keys.join(known, ["conv", "needs"], "left")
-        .select("conv", "call", F.when(F.col("known"), F.col("needs")).alias("to"), F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")),
-        "call-depths",
+        calls.join(single, ["conv", "call"], "left").select("conv", "call", F.coalesce("at", "call").alias("at"), step.alias("depth"), step.alias("more")),
+        "call-chains",
     )
-    limit = hops.count()
-    reach = 1
-    while reach <= limit and not hops.where("to is not null").isEmpty():
-        ahead = hops.select("conv", F.col("call").alias("to"), F.col("to").alias("next"), F.col("depth").alias("more"))
+    limit, reach = hops.count(), 1
+    while reach <= 2 * limit and not hops.where("more > 0").isEmpty():
+        ahead = hops.select("conv", F.col("call").alias("at"), F.col("at").alias("next"), F.col("depth").alias("further"))
         hops = materialize(
-            hops.join(ahead, ["conv", "to"], "left")
-            .select("conv", "call", F.col("next").alias("to"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
-            "call-depths",
+            hops.join(ahead, ["conv", "at"])
+            .select("conv", "call", F.col("next").alias("at"), (F.col("depth") + F.col("further")).alias("depth"), F.col("further").alias("more")),
+            "call-chains",
         )
         reach *= 2
-    return hops.select("conv", "call", F.when(F.col("to").isNull(), F.col("depth")).otherwise(-1).alias("depth"))
+    return hops
+
+
+def call_depths(calls: DataFrame) -> DataFrame:
+    """``conv, call, depth``: the longest way to a call that needs no other; -1 within or behind a cycle.
+
+    ``needs`` is an array; ids that name no call don't count, and calls
+    outside any conversation are left out.  Chains are shortened first.  Then each round settles the calls with several needs that are all
+    settled, so the rounds follow how deeply such calls are nested.
+    """
+    named = calls.where(F.col("conv").isNotNull())
+    keys = named.select("conv", "call")
+    wanted = named.select("conv", "call", F.explode(F.array_distinct("needs")).alias("needs"))
+    edges = materialize(wanted.join(keys.withColumnRenamed("call", "needs"), ["conv", "needs"], "left_semi"), "call-needs")
+    chains = _chains(edges, keys)
+    ends = chains.where("more = 0").select("conv", F.col("call").alias("needs"), "at", "depth")
+    joint = edges.groupBy("conv", "call").agg(F.count("*").alias("n")).where("n > 1").select("conv", "call")
+    waiting = materialize(
+        edges.join(joint, ["conv", "call"], "left_semi").join(ends, ["conv", "needs"], "left").select("conv", "call", "at", "depth"), "call-waiting"
+    )
+    settled = materialize(
+        chains.where("at = call and more = 0").join(joint, ["conv", "call"], "left_anti").select("conv", F.col("call").alias("at"), F.lit(0).cast("long").alias("base")),
+        "call-settled",
+    )
+    while not waiting.isEmpty():
+        ready = materialize(
+            waiting.join(settled, ["conv", "at"], "left").groupBy("conv", "call")
+            .agg(F.max(F.col("depth") + F.col("base") + 1).alias("base"), F.every(F.col("base").isNotNull()).alias("all")).where("all")
+            .select("conv", F.col("call").alias("at"), "base"),
+            "call-ready",
+        )
+        if ready.isEmpty():  # what is left waits for a cycle
+            break
+        settled = materialize(settled.union(ready), "call-settled")
+        waiting = materialize(waiting.join(ready.select("conv", F.col("at").alias("call")), ["conv", "call"], "left_anti"), "call-waiting")
+    depth = F.when(F.col("more") == 0, F.col("depth") + F.col("base"))
+    return chains.join(settled, ["conv", "at"], "left").select("conv", "call", F.coalesce(depth, F.lit(-1)).alias("depth"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call: ``conv_id, call_id, turn, depth, status, problem, message``.
 
-    ``calls``: conv_id, turn, call_id, name, arguments (JSON text), needs (id of
-    the call whose result it uses, or null).  ``results``: conv_id, turn, call_id,
+    ``calls``: conv_id, turn, call_id, name, arguments (JSON text), needs (array
+    of the ids of the calls whose results it uses, or null).  ``results``: conv_id, turn, call_id,
     content.  Sorting a conversation by ``depth, turn, call_id`` puts every call
-    behind the one it needs.  ``message`` is canonical JSON of call and result.
+    behind those it needs.  ``message`` is canonical JSON of call and result.
 
     ``status``: ``ok``; ``invalid`` when the arguments break the tool's schema or
     are no JSON object, or the tool is unknown; ``cycle``; ``unanswered``.  Of

@@ -1,6 +1,7 @@
 """URL rules and templates, tool calls, and the whole corpus pipeline."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -39,10 +40,10 @@ def test_templates_with_bad_labels_are_blocked(spark):
 def test_calls_are_linked_ordered_and_checked(spark):
     # made-up tool calls
     schema = {"f": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}
-    good, c = '{"q": "é", "a": [2, 1]}', "conv_id long, turn long, call_id string, name string, arguments string, needs string"
+    good, c = '{"q": "é", "a": [2, 1]}', "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>"
     calls = spark.createDataFrame(
-        [(1, 9, "a", "f", good, None), (1, 1, "b", "f", good, "a"), (1, 2, "c", "f", '{"q": 3}', "b"), (1, 3, "d", "g", good, None),
-         (1, 4, "e", "f", good, "f"), (1, 5, "f", "f", good, "e"), (1, 6, "g", "f", "{", None), (1, 7, "h", "f", None, "gone"),
+        [(1, 9, "a", "f", good, None), (1, 1, "b", "f", good, ["a"]), (1, 2, "c", "f", '{"q": 3}', ["b"]), (1, 3, "d", "g", good, None),
+         (1, 4, "e", "f", good, ["f"]), (1, 5, "f", "f", good, ["e"]), (1, 6, "g", "f", "{", None), (1, 7, "h", "f", None, ["gone"]),
          (2, 1, "a", "f", good, None), (2, 3, "a", "f", "{", None), (2, 2, None, "f", good, None), (None, 1, "a", "f", good, None)], c)
     results = spark.createDataFrame([(1, 10, "a", "r1"), (1, 2, "b", None), (1, 5, "e", "x"), (3, 1, "z", "lost")], "conv_id long, turn long, call_id string, content string")
     got = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(calls, results, schema).collect()}
@@ -53,13 +54,31 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert all(json.loads(r.message) for r in got.values())
 
 
+def test_depths_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    needs = {}
+    for conv in range(12):  # made-up calls; the last conversations hold cycles
+        for call in range(40):
+            reach = range(call) if conv < 9 else range(40)
+            needs[conv, str(call)] = [str(rng.choice(reach)) for _ in range(rng.choice([0, 1, 1, 1, 2, 3])) if reach]
+    needs |= {(99, str(i)): [str(i - 1)] for i in range(300)}  # one long chain, its first need unknown
+
+    want = {k: 0 for k, n in needs.items() if not any((k[0], x) in needs for x in n)}
+    while ready := {k: 1 + max(want[k[0], x] for x in n if (k[0], x) in needs)
+                    for k, n in needs.items() if k not in want and all((k[0], x) in want for x in n if (k[0], x) in needs)}:
+        want |= ready
+    calls = spark.createDataFrame([(*k, n) for k, n in needs.items()], "conv long, call string, needs array<string>")
+    got = {(r.conv, r.call): r.depth for r in tool_calls.call_depths(calls).collect()}
+    assert got == {k: want.get(k, -1) for k in needs} and -1 in got.values()
+
+
 def test_arguments_that_are_no_json_objects_do_not_end_the_job(spark):
     nested = '{"q":' * 100_000 + "1" + "}" * 100_000  # made-up arguments
     broken = [nested, '{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', "[1]", "", None]
     assert [tool_calls.parse_arguments(x) for x in broken] == [None] * len(broken)
     assert tool_calls.parse_arguments('{"a": [1.5, "é"]}') == {"a": [1.5, "é"]}
     calls = spark.createDataFrame(
-        [(1, i, str(i), "f", x, None) for i, x in enumerate(broken)], "conv_id long, turn long, call_id string, name string, arguments string, needs string"
+        [(1, i, str(i), "f", x, None) for i, x in enumerate(broken)], "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>"
     )
     results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
     got = tool_calls.link_tool_calls(calls, results, {"f": {}}).collect()
