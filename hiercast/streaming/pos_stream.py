@@ -12,11 +12,15 @@ checkpoint, so a restart resumes where the last committed micro-batch ended:
   and writes that batch's daily and hourly sums of on-time lines, and its
   late lines, under the batch id.  A line is counted in exactly one batch,
   so the tables are the sums of the batch deltas; no streaming state is
-  kept, so nothing has to fit a watermark.
+  kept, so nothing has to fit a watermark.  An hour is closed once every
+  further line of it would be late; each batch writes the hours that it
+  closes, so that readers get every hour once and for good.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +64,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def _close_hours(batch: DataFrame, epoch_id: int, out_dir: str, late_hours: int) -> None:
+    """Write the hours that this batch closes, summed over all batches so far.
+
+    The feed's clock is the latest arrival seen.  Only hours between the clock's
+    last and present position are read, however long the feed has run.
+    """
+    spark = batch.sparkSession
+    batch.agg(F.max("received_at").alias("clock")).write.mode("overwrite").parquet(f"{out_dir}/clock/epoch={epoch_id}")
+    clocks = spark.read.parquet(f"{out_dir}/clock").where(F.col("epoch") <= epoch_id)
+    before, now = clocks.agg(F.max(F.when(F.col("epoch") < epoch_id, F.col("clock"))), F.max("clock")).first()
+    wait = datetime.timedelta(hours=late_hours + 1)  # a line sold at the hour's end may come that much after its start
+    start = lambda clock: F.lit(str(clock - wait)).cast("timestamp_ntz")  # without a time zone
+    closing = F.lit(False) if now is None else F.col("ds") <= start(now)
+    if before is not None:
+        closing = closing & (F.col("ds") > start(before))
+    hours = spark.read.parquet(f"{out_dir}/hourly").where((F.col("epoch") <= epoch_id) & closing)
+    _sum_deltas(hours, ["store_id", "ds"], "y").write.mode("overwrite").parquet(f"{out_dir}/closed/epoch={epoch_id}")
+
+
 def _sales_batch_writer(out_dir: str, late_hours: int):
     """Per micro-batch: first deliveries of new lines, then daily, hourly and late-line deltas.
 
@@ -86,6 +109,7 @@ def _sales_batch_writer(out_dir: str, late_hours: int):
             pos.hourly_store(counted).write.mode("overwrite").parquet(f"{out_dir}/hourly/epoch={epoch_id}")
             late = pos.late_lines(first, late_hours)
             late.write.mode("overwrite").parquet(f"{out_dir}/late/epoch={epoch_id}")
+            _close_hours(batch, epoch_id, out_dir, late_hours)
         finally:
             first.unpersist()
 
@@ -102,11 +126,10 @@ def run_sales_aggregates(spark: SparkSession, source: str, out_dir: str, late_ho
     return [q.start()]
 
 
-def _sum_deltas(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
+def _sum_deltas(deltas: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Each line is counted in exactly one batch, so the table is the sum of the batch deltas."""
     return (
-        spark.read.parquet(path)
-        .groupBy(*keys)
+        deltas.groupBy(*keys)
         .agg(
             F.sum("n_lines").cast("bigint").alias("n_lines"),
             F.sum("units").cast("bigint").alias("units"),
@@ -116,11 +139,20 @@ def _sum_deltas(spark: SparkSession, path: str, keys: list[str], value: str) ->
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    return pos.with_unique_id(_sum_deltas(spark, f"{out_dir}/daily", ["store_id", "item_id", "ds"], "revenue"))
+    return pos.with_unique_id(_sum_deltas(spark.read.parquet(f"{out_dir}/daily"), ["store_id", "item_id", "ds"], "revenue"))
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _sum_deltas(spark, f"{out_dir}/hourly", ["store_id", "ds"], "y")
+    return _sum_deltas(spark.read.parquet(f"{out_dir}/hourly"), ["store_id", "ds"], "y")
+
+
+def read_closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``store_id, ds, n_lines, units, y`` of the hours that can no longer change, each written once.
+
+    This holds for a feed read in order of arrival; a line that is read after its
+    hour was closed still counts in :func:`read_hourly`.
+    """
+    return spark.read.parquet(f"{out_dir}/closed").drop("epoch")
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stream restarts and pipeline resume."""
 
+import datetime
 import glob
 import math
 import os
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hiercast.operators import pos
 from hiercast.plans.pipeline import run_backtest
+from hiercast.sources.tables import POS_LINE_SCHEMA
 from hiercast.streaming import pos_stream
 
 
@@ -52,6 +54,32 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf_small):
     assert _rows(hourly) == _rows(pos.hourly_store(pos.counted_lines(raw)).select("store_id", "ds", "n_lines", "units"))
 
 
+def test_each_hour_is_emitted_once_when_it_cannot_change(spark):
+    start, hour = datetime.datetime(2024, 3, 1), datetime.timedelta(hours=1)
+    late = datetime.timedelta(hours=pos.LATE_HOURS)
+
+    def line(number, sold, received):  # made-up sales
+        return {"line_id": number, "store_id": "s", "item_id": "i", "sold_at": sold, "received_at": received, "quantity": 1, "unit_price": 2.0}
+
+    batches = [
+        [line(1, start, start), line(2, start + hour / 2, start + hour)],
+        [line(3, start + hour / 2, start + hour / 2 + late), line(4, start + hour, start + 2 * hour)],  # hour 0 is still open
+        [line(5, start + 5 * hour, start + hour + late)],  # closes hour 0
+        [line(6, start + 80 * hour, start + 80 * hour), line(7, start, start + 80 * hour)],  # closes hours 1 and 5; line 7 is late
+        [line(8, start + 80 * hour, start + 80 * hour)],
+    ]
+    source, out = tempfile.mkdtemp(prefix="hiercast-feed-"), tempfile.mkdtemp(prefix="hiercast-hours-")
+    closed = []
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame([tuple(r.get(f.name) for f in POS_LINE_SCHEMA) for r in rows], POS_LINE_SCHEMA)
+        pq.write_table(frame.toArrow(), os.path.join(source, f"part-{number}.parquet"))
+        for q in pos_stream.run_sales_aggregates(spark, source, out):
+            q.awaitTermination()
+        closed.append(sorted((r.ds, r.n_lines, r.y) for r in pos_stream.read_closed_hours(spark, out).collect()))
+    final = [(start, 3, 6.0), (start + hour, 1, 2.0), (start + 5 * hour, 1, 2.0)]
+    assert closed == [[], [], final[:1], final, final]
+
+
 def test_pipeline_resumes_and_writes_every_stage(spark, sf_small):
     out = tempfile.mkdtemp(prefix="hiercast-pipeline-")
     first = _rows(run_backtest(spark, sf_small, out, model="SeasonalNaive"))
