@@ -133,7 +133,8 @@ def value_added(current: DataFrame, series: DataFrame, calendar: DataFrame, numb
     rows = (
         current.where((ahead >= 0) & F.col("units_hat").isNotNull()).groupBy(*PLAN_KEYS)
         .agg(F.collect_list(F.struct("ds", "units_hat")).alias("plan"))  # one submission's days
-        .join(series.select(F.col("unique_id").alias("id"), "days"), "id")
+        # Arrays look small to the optimizer, which would send all series to every task.
+        .join(series.select(F.col("unique_id").alias("id"), "days").hint("merge"), "id")
         .withColumn("place", known.scalar())
         .select(*PLAN_KEYS, "days", "place", F.inline("plan"))
         .select(*PLAN_KEYS, "units_hat", units(F.col("ds")).alias("y"), units(F.date_add("cutoff", F.pmod(ahead, F.lit(season)) - season)).alias("base"))
