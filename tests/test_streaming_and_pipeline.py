@@ -102,3 +102,14 @@ def test_pipeline_resumes_and_writes_every_stage(spark, sf_small):
         for x, y in zip(a[2:], b[2:]):
             assert (x is None and y is None) or (math.isnan(x) and math.isnan(y)) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(y))
     assert spark.read.parquet(os.path.join(out, "forecasts")).groupBy("lag").count().count() == 2
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    start, source, out = datetime.datetime(2024, 3, 1), tempfile.mkdtemp(prefix="hiercast-feed-"), tempfile.mkdtemp(prefix="hiercast-lines-")
+    for number in range(4):  # made-up sales
+        row = {"line_id": number, "store_id": "s", "item_id": "i", "sold_at": start, "received_at": start, "quantity": 1, "unit_price": 2.0}
+        frame = spark.createDataFrame([tuple(row.get(f.name) for f in POS_LINE_SCHEMA)], POS_LINE_SCHEMA)
+        pq.write_table(frame.toArrow(), os.path.join(source, f"part-{number}.parquet"))
+    pos_stream.run_line_table(spark, source, out).awaitTermination()
+    assert os.listdir(os.path.join(out, "lines")) == ["epoch=0"]
+    assert pos_stream.read_line_table(spark, out).count() == 4
