@@ -28,10 +28,10 @@ from hiercast.operators import pos
 from hiercast.sources.tables import POS_LINE_SCHEMA, stream_glob
 
 
-def read_feed(spark: SparkSession, source: str, batch_size: str = "512m") -> DataFrame:
+def read_feed(spark: SparkSession, source: str, batch_size: int = 512 << 20) -> DataFrame:
     """The feed as a stream; ``source`` is a folder, a glob or a single Parquet file.
 
-    A micro-batch takes as many waiting files as fit ``batch_size``.  Each batch
+    A micro-batch takes as many waiting files as fit ``batch_size`` bytes.  Each batch
     has fixed costs and compares its lines with all earlier ones, so a backlog of
     many small files must not become as many batches.
     """
