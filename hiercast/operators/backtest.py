@@ -20,7 +20,7 @@ from hiercast.operators.packed import is_packed
 
 def panel_span(panel: DataFrame, time: str = "ds") -> DataFrame:
     """One row: the panel's first and last date."""
-    if is_packed(panel):
+    if is_packed(panel, time):
         return panel.agg(F.min(F.get(time, F.lit(0))).alias("start"), F.max(F.element_at(time, -1)).alias("end"))
     return panel.agg(F.min(time).alias("start"), F.max(time).alias("end"))
 
