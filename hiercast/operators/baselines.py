@@ -36,6 +36,23 @@ def _stamp_global(fcst: DataFrame, time: str) -> DataFrame:
     return fcst.withColumn("cutoff", fcst.agg(F.min(time)).scalar())
 
 
+def packed_seasonal_naive(
+    train: DataFrame, horizon: int, season_length: int, freq: str = "D", keys: Sequence[str] = ("lag", "unique_id"), time: str = "ds", value: str = "y"
+) -> DataFrame:
+    """The forecasts of :func:`seasonal_naive` for a packed panel, one row per series: ``ds`` and ``y_hat`` are arrays."""
+    m = int(season_length)
+    kept = train.select(
+        *keys, F.element_at(time, -1).alias("_last"), F.slice(value, -F.least(F.size(value), F.lit(m)), F.lit(m)).alias("_season")
+    )
+    # Step k repeats the value that lies as far from the end of the season as k does.
+    at = lambda k: F.size("_season") - m + (k - 1) % m
+    steps = kept.withColumn("_steps", F.filter(F.sequence(F.lit(1), F.lit(int(horizon))), lambda k: at(k) >= 0))
+    return steps.select(
+        *keys, F.transform("_steps", lambda k: frequency.step_forward("_last", k, freq)).alias(time),
+        F.transform("_steps", lambda k: F.get("_season", at(k)).cast("double")).alias("y_hat"),
+    )
+
+
 def seasonal_naive(
     train: DataFrame,
     horizon: int,
@@ -51,14 +68,8 @@ def seasonal_naive(
     keys = list(keys)
     m, h = int(season_length), int(horizon)
     if is_packed(train, value):
-        kept = train.select(
-            *keys, F.element_at(time, -1).alias("_last"), F.slice(value, -F.least(F.size(value), F.lit(m)), F.lit(m)).alias("_season")
-        )
-        # Step k repeats the value that lies as far from the end of the season as k does.
-        steps = kept.select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("_k")).withColumn("_at", F.size("_season") - m + (F.col("_k") - 1) % m)
-        return steps.where(F.col("_at") >= 0).select(
-            *keys, frequency.step_forward("_last", F.col("_k"), freq).alias(time), F.get("_season", F.col("_at")).cast("double").alias("y_hat")
-        )
+        fcst = packed_seasonal_naive(train, h, m, freq, keys, time, value)
+        return fcst.select(*keys, F.inline(F.arrays_zip(time, "y_hat")))
     w = Window.partitionBy(*keys).orderBy(F.col(time).desc())
     last = (
         train.select(*keys, time, value)

@@ -127,12 +127,13 @@ def packed_levels(series: DataFrame, dates: DataFrame, n_series: int, spec: list
     block = F.pmod(F.xxhash64(finest), F.lit(max(1, math.ceil(n_series / series_per_task)))).alias("_block")
     schema = ", ".join(f"{c} string" for c in labels) + ", level long, y array<double>"
     sums = series.select(*labels, "y", block).groupBy("_block").applyInArrow(lambda rows: _level_sums(rows, levels, labels), schema)
-    columns, dates = ["unique_id", "level", "ds", "y"], F.broadcast(dates)
-    sums = materialize(sums.withColumn("unique_id", node_id(labels)).crossJoin(dates).select(columns), "level-sums")
+    sums = materialize(sums.select(node_id(labels).alias("unique_id"), "level", "y"), "level-sums")
     whole = F.col("level").isin([i for i, level in enumerate(levels) if finest in level])
     by_day = sums.where(~whole).select("unique_id", "level", F.posexplode("y").alias("at", "y")).groupBy("unique_id", "level", "at").agg(F.sum("y").alias("y"))
     few = by_day.groupBy("unique_id", "level").agg(F.array_sort(F.collect_list(F.struct("at", "y")))["y"].alias("y"))  # one entry per day
-    return sums.where(whole).unionByName(materialize(few.crossJoin(dates).select(columns), "upper-levels"))
+    nodes = sums.where(whole).unionByName(materialize(few, "upper-levels"))
+    # All nodes have the same days, so these are stored once and not with every node.
+    return nodes.crossJoin(F.broadcast(materialize(dates, "days"))).select("unique_id", "level", "ds", "y")
 
 
 def hierarchy_nodes(attributes: DataFrame, spec: list[list[str]] = DEFAULT_SPEC, label_columns=LABEL_COLUMNS) -> DataFrame:

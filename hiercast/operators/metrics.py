@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiercast.functions.columns import ieee_div
-from hiercast.operators.packed import is_packed
+from hiercast.operators.packed import count_until, is_packed
 from hiercast.operators.quantiles import exact_median, to_long
+from hiercast.session import ship_package
 
 METRICS = ("mse", "mae", "rmse", "mape", "smape", "wape", "mase", "rmsse")
 
@@ -30,9 +33,33 @@ def one_step_diffs(panel: DataFrame, keys: Sequence[str] = ("unique_id",), time:
     return panel.withColumn("_absdiff", F.abs(F.col(value) - F.lag(value).over(w)))
 
 
+def _change_sums(series: pa.Array, days: pa.Array) -> pa.Array:
+    """Per series: the sum of the absolute one-step changes in its first ``days`` values, and their number without nulls."""
+    sizes, flat = series.value_lengths().to_numpy(), series.flatten()
+    starts, known = np.cumsum(sizes) - sizes, flat.is_valid().to_numpy(zero_copy_only=False)
+    values = flat.cast(pa.float64()).fill_null(0.0).to_numpy()
+    out = np.zeros((len(series), 2))
+    for i, (start, n) in enumerate(zip(starts, days.to_numpy())):
+        change, both = np.abs(np.diff(values[start : start + n])), known[start : start + n]
+        both = both[1:] & both[:-1]
+        out[i] = change[both].sum(), both.sum()
+    return pa.ListArray.from_arrays(np.arange(len(series) + 1, dtype=np.int32) * 2, out.ravel())
+
+
+def _packed_scale(series: DataFrame, keys: Sequence[str], value: str, days: Column) -> DataFrame:
+    """``keys..., scale, n_train`` from the first ``days`` values of packed series, without a row per day."""
+    ship_package(series.sparkSession)
+    counted = series.select(*keys, F.col(value).alias("_values"), days.alias("_n")).where(F.col("_n") > 0)
+    sums = counted.select(*keys, "_n", F.arrow_udf(_change_sums, "array<double>")("_values", "_n").alias("_sums"))
+    total, number = F.sum(F.get("_sums", F.lit(0))), F.sum(F.get("_sums", F.lit(1)))
+    return sums.groupBy(*keys).agg(F.when(number > 0, total / number).alias("scale"), F.sum("_n").alias("n_train"))
+
+
 def naive_scale(train: DataFrame, keys: Sequence[str] = ("lag", "unique_id"), time: str = "ds", value: str = "y") -> DataFrame:
     """In-sample one-step naive MAE per series: the MASE/RMSSE scale, and the row count."""
     keys = list(keys)
+    if is_packed(train, value):
+        return _packed_scale(train, keys, value, F.size(value))
     return (
         one_step_diffs(train, keys, time, value)
         .groupBy(*keys)
@@ -48,6 +75,8 @@ def fold_scales(panel: DataFrame, cutoffs: DataFrame, lags: Sequence[int], time:
     """
     from hiercast.operators.backtest import with_lags
 
+    if is_packed(panel, value):
+        return _packed_scale(with_lags(panel, cutoffs, lags), ["lag", "unique_id"], value, count_until(F.col("train_end")))
     diffs = one_step_diffs(panel, ["unique_id"], time, value)
     return (
         with_lags(diffs, cutoffs, lags)
@@ -57,6 +86,18 @@ def fold_scales(panel: DataFrame, cutoffs: DataFrame, lags: Sequence[int], time:
     )
 
 
+def _same_days(fcst: DataFrame, actuals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Forecasts with the actual ``y`` of their days; where both are packed, only whole series are joined."""
+    series = [k for k in keys if k in actuals.columns]
+    # Stored forecasts are small files of many rows, which the optimizer would send to every task.
+    if not is_packed(fcst, "y_hat"):
+        return fcst.hint("merge").join(actuals.select(*series, time, "y"), [*series, time], "inner")
+    both = fcst.hint("merge").join(actuals.select(*series, F.col(time).alias("_days"), F.col("y").alias("_values")), series)
+    found = lambda day, i: F.struct(F.array_position("_days", day).cast("int").alias("_at"), F.get("y_hat", i).alias("y_hat"))
+    each = both.select(*keys, "_values", F.inline(F.transform(time, found))).where(F.col("_at") > 0)
+    return each.select(*keys, "y_hat", F.get("_values", F.col("_at") - 1).alias("y"))
+
+
 def error_metrics(
     fcst: DataFrame,
     actuals: DataFrame,
@@ -69,15 +110,12 @@ def error_metrics(
     """Eight metrics per ``keys`` from forecasts aligned (inner) with actuals on id and date.
 
     ``eps`` floors the denominators of MAPE and SMAPE; None leaves them as
-    they are.  ``scale`` holds ``scale`` and all or some of ``keys``; a missing
+    they are.  Forecasts and actuals are both packed or both have a row per day.
+    ``scale`` holds ``scale`` and all or some of ``keys``; a missing
     scale gives null MASE and RMSSE.
     """
     keys = list(keys)
-    join_keys = [k for k in keys if k in actuals.columns] + [time]
-    # Stored forecasts are small files of many rows, which the optimizer would send to every task.
-    aligned = fcst.hint("merge").join(actuals.select(*join_keys, "y"), join_keys, "inner").withColumn(
-        "_e", F.col("y") - F.col("y_hat")
-    )
+    aligned = _same_days(fcst, actuals, keys, time).withColumn("_e", F.col("y") - F.col("y_hat"))
     abs_e, abs_y = F.abs("_e"), F.abs("y")
     mape_den = abs_y if eps is None else F.greatest(abs_y, F.lit(float(eps)))
     smape_den = abs_y + F.abs("y_hat")

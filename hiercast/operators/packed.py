@@ -27,7 +27,7 @@ def unpack(panel: DataFrame) -> DataFrame:
     return each.select(*others, F.get("_days", F.col("_at")).alias("ds"), "y")
 
 
-def _count_until(last: Column) -> Column:
+def count_until(last: Column) -> Column:
     """How many days are not after ``last``; mostly it is one of them, which is found faster than by comparing."""
     at = F.array_position("ds", last)
     return F.when(at > 0, at.cast("int")).otherwise(F.size(F.filter("ds", lambda day: day <= last)))
@@ -37,13 +37,18 @@ def until(panel: DataFrame, last: Column) -> DataFrame:
     """The days up to ``last``; series without any are left out."""
     if not is_packed(panel):
         return panel.where(F.col("ds") <= last)
-    counted = panel.withColumn("_n", _count_until(last)).where(F.col("_n") > 0)
+    counted = panel.withColumn("_n", count_until(last)).where(F.col("_n") > 0)
     return counted.withColumns({c: F.slice(c, F.lit(1), F.col("_n")) for c in ("ds", "y")}).drop("_n")
 
 
-def after(panel: DataFrame, last: Column) -> DataFrame:
-    """The days after ``last``, one row per series and day."""
+def since(panel: DataFrame, last: Column) -> DataFrame:
+    """The days after ``last``; series without any are left out."""
     if not is_packed(panel):
         return panel.where(F.col("ds") > last)
-    counted = panel.withColumn("_n", F.size("ds") - _count_until(last)).where(F.col("_n") > 0)
-    return unpack(counted.withColumns({c: F.slice(c, F.size(c) - F.col("_n") + 1, F.col("_n")) for c in ("ds", "y")}).drop("_n"))
+    counted = panel.withColumn("_n", F.size("ds") - count_until(last)).where(F.col("_n") > 0)
+    return counted.withColumns({c: F.slice(c, F.size(c) - F.col("_n") + 1, F.col("_n")) for c in ("ds", "y")}).drop("_n")
+
+
+def after(panel: DataFrame, last: Column) -> DataFrame:
+    """The days after ``last``, one row per series and day."""
+    return unpack(since(panel, last))

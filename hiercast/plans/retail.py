@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_forecast
-from hiercast.operators.packed import after, unpack, until
+from hiercast.operators.packed import since, unpack, until
 from hiercast.operators.quantiles import approx_median, to_long
 from hiercast.operators.smoothing import smooth_seasons
 from hiercast.sources import tables
@@ -343,31 +343,35 @@ def forecast_arima_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actuals_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Panel rows after the earliest cut: the only actuals a forecast can meet."""
+    return unpack(series_after(panel, cutoffs))
+
+
+def series_after(panel: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The actuals of :func:`actuals_after`, still packed."""
     first_cut = F.broadcast(cutoffs.agg(F.min("train_end").alias("_cut")))  # one row
-    return after(panel.crossJoin(first_cut), F.col("_cut")).drop("_cut")
+    return since(panel.crossJoin(first_cut), F.col("_cut")).drop("_cut")
 
 
-def _score(panel, cutoffs, fcst, eps=None):
-    scale = metrics.fold_scales(panel, cutoffs, LAGS)
-    return metrics.error_metrics(fcst, actuals_after(panel, cutoffs), scale, eps=eps)
+def _scored_folds(r: Retail, season: int, eps=None) -> DataFrame:
+    """Eight metrics of the seasonal naive forecasts per node and fold; whole series are joined, not their days."""
+    panel, cutoffs, train = fold_parts(r)
+    fcst = baselines.packed_seasonal_naive(train, HORIZON, season, FREQ)
+    return metrics.error_metrics(fcst, series_after(panel, cutoffs), metrics.fold_scales(panel, cutoffs, LAGS), eps=eps)
 
 
 def backtest_seasonal_naive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight error metrics of the seasonal naive backtest per node and fold."""
-    panel, cutoffs, fcst = _seasonal_naive_folds(Retail.load(spark, data_dir), SEASON)
-    return _score(panel, cutoffs, fcst)
+    return _scored_folds(Retail.load(spark, data_dir), SEASON)
 
 
 def naive_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight error metrics of the naive backtest per node and fold."""
-    panel, cutoffs, fcst = _seasonal_naive_folds(Retail.load(spark, data_dir), 1)
-    return _score(panel, cutoffs, fcst)
+    return _scored_folds(Retail.load(spark, data_dir), 1)
 
 
 def metrics_with_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal naive metrics with relative-error denominators floored at 1.0."""
-    panel, cutoffs, fcst = _seasonal_naive_folds(Retail.load(spark, data_dir), SEASON)
-    return _score(panel, cutoffs, fcst, eps=1.0)
+    return _scored_folds(Retail.load(spark, data_dir), SEASON, eps=1.0)
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +387,7 @@ def _node_levels(r: Retail) -> DataFrame:
 def metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and mean of each metric per level and fold."""
     r = Retail.load(spark, data_dir)
-    panel, cutoffs, fcst = _seasonal_naive_folds(r, SEASON)
-    m = materialize(_score(panel, cutoffs, fcst).join(_node_levels(r), "unique_id"), "metrics")
+    m = materialize(_scored_folds(r, SEASON).join(_node_levels(r), "unique_id"), "metrics")
     return metrics.summarize(m, ["level", "lag"], with_count=True).select(
         "level", "lag", "agg", "n_nodes", *metrics.METRICS
     )
@@ -393,8 +396,7 @@ def metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_metric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median MAE and MASE per level and fold, sketch-based."""
     r = Retail.load(spark, data_dir)
-    panel, cutoffs, fcst = _seasonal_naive_folds(r, SEASON)
-    m = _score(panel, cutoffs, fcst).join(_node_levels(r), "unique_id")
+    m = materialize(_scored_folds(r, SEASON).join(_node_levels(r), "unique_id"), "metrics")
     counts = m.groupBy("level", "lag").agg(F.count(F.lit(1)).alias("n"))
     med = approx_median(to_long(m, ["level", "lag"], ["mae", "mase"]), ["level", "lag", "metric"])
     wide = med.groupBy("level", "lag").pivot("metric", ["mae", "mase"]).agg(F.first("median"))
@@ -405,21 +407,20 @@ def approx_metric_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per node with both folds pooled, scaled on the longest training fold."""
-    panel, cutoffs, fcst = _seasonal_naive_folds(Retail.load(spark, data_dir), SEASON)
+    panel, cutoffs, train = fold_parts(Retail.load(spark, data_dir))
+    fcst = baselines.packed_seasonal_naive(train, HORIZON, SEASON, FREQ)
     longest = min(LAGS)
     scale = metrics.fold_scales(panel, cutoffs, LAGS).where(F.col("lag") == longest).select("unique_id", "scale")
     return metrics.error_metrics(
-        fcst.drop("lag"), actuals_after(panel, cutoffs), scale, keys=["unique_id"], with_count=True
+        fcst.drop("lag"), series_after(panel, cutoffs), scale, keys=["unique_id"], with_count=True
     )
 
 
 def best_baseline_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """The better of naive and seasonal naive per node and fold, by MASE."""
     r = Retail.load(spark, data_dir)
-    panel, cutoffs, snaive = _seasonal_naive_folds(r, SEASON)
-    _, _, naive = _seasonal_naive_folds(r, 1)
-    s = _score(panel, cutoffs, snaive).select("lag", "unique_id", F.col("mase").alias("snaive_mase"))
-    n = _score(panel, cutoffs, naive).select("lag", "unique_id", F.col("mase").alias("naive_mase"))
+    s = _scored_folds(r, SEASON).select("lag", "unique_id", F.col("mase").alias("snaive_mase"))
+    n = _scored_folds(r, 1).select("lag", "unique_id", F.col("mase").alias("naive_mase"))
     best = metrics.smallest_score(
         F.array(
             F.struct(F.col("naive_mase").alias("score"), F.lit("Naive").alias("name")),

@@ -1,6 +1,7 @@
 """Panels with one row per series give the same results as panels with one row per day."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,18 @@ def test_forecasts_are_not_broadcast(spark, panels):
     fcst = baselines.naive(long, 3, keys=["unique_id"])
     plan = metrics.error_metrics(fcst, long, None, ["unique_id"])._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=merge" in plan
+
+
+def test_errors_of_whole_series_equal_errors_of_days(spark, panels):
+    long, packed = panels
+    cut = backtest.fold_cutoffs(backtest.panel_span(long), [10, 20])
+    scores = []
+    for panel, forecast, last in ((long, baselines.seasonal_naive, retail.actuals_after), (packed, baselines.packed_seasonal_naive, retail.series_after)):
+        train = until(backtest.with_lags(panel, cut, [10, 20]), F.col("train_end"))
+        scores.append(metrics.error_metrics(forecast(train, 17, 7), last(panel, cut), metrics.fold_scales(panel, cut, [10, 20]), eps=1.0, with_count=True))
+    assert rounded(scores[0]) == rounded(scores[1]) and scores[0].count() > 1
+
+
+def test_scores_never_join_series_day_by_day(spark, sf_small):
+    plan = retail.metrics_with_floor(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not re.search(r"\(ds#\d+ = ds#\d+\)", plan)
