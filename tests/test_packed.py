@@ -94,3 +94,12 @@ def test_errors_of_whole_series_equal_errors_of_days(spark, panels):
 def test_scores_never_join_series_day_by_day(spark, sf_small):
     plan = retail.metrics_with_floor(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and not re.search(r"\(ds#\d+ = ds#\d+\)", plan)
+
+
+def test_forecasts_are_not_gathered_by_fold(spark, panels):
+    long, packed = panels
+    cut = backtest.fold_cutoffs(backtest.panel_span(long), [10, 20])
+    train = until(backtest.with_lags(packed, cut, [10, 20]), F.col("train_end"))
+    for fcst in (baselines.stamp_cutoff(baselines.naive(train, 3), ["lag"]), fit_forecast(train, "Holt", 3, 7)):
+        plan = fcst._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join" in line)
