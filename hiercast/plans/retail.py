@@ -458,16 +458,19 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str, keep: int = 100) -> D
 def bottom_up_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coherent node forecasts: bottom-series forecasts summed through the summing matrix."""
     r = Retail.load(spark, data_dir)
-    _, _, fcst = _seasonal_naive_folds(r, SEASON)
+    _, _, train = fold_parts(r)
+    fcst = baselines.packed_seasonal_naive(train, HORIZON, SEASON, FREQ)
     matrix = hierarchy.summing_matrix(r.attributes(), SPEC)
     levels = hierarchy.series_node_ids(r.attributes(), SPEC)
     bottom_ids = levels.where(F.col("level") == BOTTOM_LEVEL).select(F.col("node_id").alias("unique_id"), "series_id")
     bottom_fcst = fcst.join(bottom_ids, "unique_id").select("lag", "series_id", "ds", "y_hat")
-    return (
+    # All series of a fold have the same days, so a node is summed in one row with a sum per day.
+    sums = F.array(*[F.sum(F.get("y_hat", F.lit(k)) * F.col("value")) for k in range(HORIZON)])
+    nodes = (
         bottom_fcst.join(matrix.select("series_id", "node_id", "value"), "series_id")
-        .groupBy("lag", F.col("node_id").alias("unique_id"), "ds")
-        .agg(F.sum(F.col("y_hat") * F.col("value")).alias("y_hat"))
+        .groupBy("lag", F.col("node_id").alias("unique_id"), "ds").agg(sums.alias("y_hat"))
     )
+    return nodes.select("lag", "unique_id", F.inline(F.arrays_zip("ds", F.slice("y_hat", F.lit(1), F.size("ds")).alias("y_hat"))))
 
 
 def _resampled_backtest(panel: DataFrame, lag: int, season: int, horizon: int, freq: str) -> DataFrame:

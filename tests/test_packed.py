@@ -103,3 +103,9 @@ def test_forecasts_are_not_gathered_by_fold(spark, panels):
     for fcst in (baselines.stamp_cutoff(baselines.naive(train, 3), ["lag"]), fit_forecast(train, "Holt", 3, 7)):
         plan = fcst._jdf.queryExecution().optimizedPlan().toString()
         assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_bottom_up_sums_nodes_not_days(spark, sf_small):
+    fcst = retail.bottom_up_forecasts(spark, sf_small)
+    plan = fcst._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Aggregate [lag") and fcst.groupBy("lag", "unique_id").count().where("count != 28").isEmpty()
