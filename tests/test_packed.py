@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_forecast
-from hiercast.operators.packed import after, is_packed, unpack, until
+from hiercast.operators.packed import add_changes, after, is_packed, unpack, until
 from hiercast.operators.smoothing import smooth_seasons
 from hiercast.plans import comparison, corrections, retail
 
@@ -109,3 +109,14 @@ def test_bottom_up_sums_nodes_not_days(spark, sf_small):
     fcst = retail.bottom_up_forecasts(spark, sf_small)
     plan = fcst._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Aggregate [lag") and fcst.groupBy("lag", "unique_id").count().where("count != 28").isEmpty()
+
+
+def test_changes_are_added_on_their_days_only(spark, panels):
+    long, packed = panels
+    changes = spark.createDataFrame(
+        [("a", DAY, 2.5), ("a", DAY + dt.timedelta(59), None), ("b", DAY + dt.timedelta(9), -1.0), ("b", DAY - dt.timedelta(1), 9.0), ("new", DAY, 9.0)],
+        "unique_id string, ds date, delta double",
+    )
+    got = add_changes(packed, changes)
+    want = long.join(changes, ["unique_id", "ds"], "left").select("unique_id", "level", "ds", (F.col("y") + F.coalesce("delta", F.lit(0.0))).alias("y"))
+    assert is_packed(got) and rounded(unpack(got)) == rounded(want)
