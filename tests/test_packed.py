@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
-from hiercast.operators.forecast import fit_forecast
+from hiercast.operators.forecast import fit_folds, fit_forecast, fit_series
 from hiercast.operators.packed import add_changes, after, is_packed, unpack, until
 from hiercast.operators.smoothing import smooth_seasons
 from hiercast.plans import comparison, corrections, retail
@@ -120,3 +120,19 @@ def test_changes_are_added_on_their_days_only(spark, panels):
     got = add_changes(packed, changes)
     want = long.join(changes, ["unique_id", "ds"], "left").select("unique_id", "level", "ds", (F.col("y") + F.coalesce("delta", F.lit(0.0))).alias("y"))
     assert is_packed(got) and rounded(unpack(got)) == rounded(want)
+
+
+def test_folds_fitted_together_equal_each_fold_alone(spark):
+    start = DAY
+    values = lambda s: [float((d % 7) * (s % 3) + s + d * (s % 2) + (d * s) % 5) for d in range(50)]
+    rows = [(f"s{s}", [start + dt.timedelta(d) for d in range(50)], values(s)) for s in range(12)]
+    panel = spark.createDataFrame(rows, "unique_id string, ds array<date>, y array<double>")
+    cutoffs = backtest.fold_cutoffs(backtest.panel_span(panel), [3, 9, 60], "D")  # the last fold is empty
+    models = ["AutoETS", "HoltWinters", "SeasonalNaive"]
+    together = fit_folds(panel, cutoffs, models, 4, 7)
+    train = until(backtest.with_lags(panel, cutoffs, [3, 9, 60]), F.col("train_end")).drop("train_end")
+    alone = fit_series(unpack(train), models, 4, 7)
+    found = lambda df: sorted((r.lag, r.unique_id, r.model, r.ds, r.form, round(r.y_hat, 9), round(r.mse, 9)) for r in df.collect())
+    assert found(unpack(together, "y_hat")) == found(alone) and len(found(alone)) == 12 * 2 * 3 * 4
+    plan = together._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "FlatMapGroups" not in plan  # every series is sent once, for all folds
