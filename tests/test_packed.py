@@ -136,3 +136,16 @@ def test_folds_fitted_together_equal_each_fold_alone(spark):
     assert found(unpack(together, "y_hat")) == found(alone) and len(found(alone)) == 12 * 2 * 3 * 4
     plan = together._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "FlatMapGroups" not in plan  # every series is sent once, for all folds
+
+
+def test_packed_forecasts_are_reconciled_and_scored_like_long_ones(spark):
+    days = [DAY + dt.timedelta(d) for d in range(3)]
+    packed = spark.createDataFrame(
+        [(28, "a", days, [1.0, 2.0, 4.0], "Holt", 0.5), (28, "b", days, [3.0, 0.0, 1.0], "Holt", 0.0)],
+        "lag long, unique_id string, ds array<date>, y_hat array<double>, model string, mse double",
+    )
+    long, values = unpack(packed, "y_hat"), lambda df: sorted(map(tuple, df.collect()))
+    assert values(comparison.base_forecasts(packed)) == values(comparison.base_forecasts(long))
+    actuals = spark.createDataFrame([("a", days[1:], [2.5, 3.0]), ("b", days, [1.0, 2.0, 3.0])], "unique_id string, ds array<date>, y array<double>")
+    want = values(metrics.error_metrics(long, unpack(actuals), None))
+    assert values(metrics.error_metrics(packed, actuals, None)) == want and values(metrics.error_metrics(long, actuals, None)) == want
