@@ -60,6 +60,19 @@ def after(panel: DataFrame, last: Column) -> DataFrame:
     return unpack(since(panel, last))
 
 
+def sum_periods(panel: DataFrame, period: Sequence[int]) -> DataFrame:
+    """Packed ``panel`` with ``y`` summed by period; ``period`` has a number from 0 on for each place of ``y``."""
+    ship_package(panel.sparkSession)
+    order, days = np.argsort(period, kind="stable"), len(period)
+    starts = np.flatnonzero(np.diff(np.asarray(period)[order], prepend=-1))
+
+    def sums(values: pa.Array) -> pa.Array:
+        y = np.add.reduceat(values.flatten().to_numpy(zero_copy_only=False).reshape(-1, days)[:, order], starts, axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(starts), y.ravel())
+
+    return panel.withColumn("y", F.arrow_udf(sums, "array<double>")("y"))
+
+
 def _add_on_days(days: pa.Array, values: pa.Array, changed: pa.Array, deltas: pa.Array) -> pa.Array:
     """Each series' ``values`` with ``deltas`` added on the ``changed`` days; other days of ``changed`` don't count."""
     dated = lambda dates: np.repeat(np.arange(len(dates)), dates.value_lengths().to_numpy()) * (1 << 32) + dates.flatten().to_numpy()

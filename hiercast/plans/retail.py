@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiercast.operators import backtest, baselines, forecast, hierarchy, metrics, prepare
-from hiercast.operators.packed import since, unpack, until
+from hiercast.operators.packed import since, sum_periods, unpack, until
 from hiercast.operators.quantiles import approx_median, to_long
 from hiercast.operators.smoothing import smooth_seasons
 from hiercast.sources import tables
@@ -204,34 +204,31 @@ def hierarchy_coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.coherence_check(Retail.load(spark, data_dir).panel_stage(), TOTAL_LEVEL)
 
 
-def _weekly_panel(r: Retail) -> DataFrame:
-    prepared = r.prepared_stage()
-    weekly_bottom = prepared.groupBy("unique_id", *tables.LABEL_COLUMNS, "wm_yr_wk").agg(
-        F.coalesce(F.sum("dollar_sales"), F.lit(0.0)).alias("y")
+def _summed_panel(r: Retail, period: str) -> DataFrame:
+    """The packed panel summed by ``period``, an expression over the extract's days.
+
+    ``period``, ``ds`` (its first day) and ``n_days`` are arrays like ``y``, in order of date.
+    """
+    days = prepare.extract_days(r.wide, r.calendar).select("ds", F.expr(period).alias("period")).orderBy("ds").toPandas()  # one row per day
+    groups = days.groupby("period", sort=False)
+    each = groups["ds"].agg(["min", "size"]).reset_index()
+    return sum_periods(r.panel_stage(), groups.ngroup().tolist()).select(
+        "unique_id", F.lit(each["period"].tolist()).alias("period"), F.lit(each["min"].tolist()).alias("ds"),
+        F.lit(each["size"].tolist()).cast("array<bigint>").alias("n_days"), "y",
     )
-    starts = prepared.groupBy("wm_yr_wk").agg(F.min("date").alias("week_start"))
-    panel = hierarchy.aggregate_levels(weekly_bottom, SPEC, time="wm_yr_wk")
-    return panel.join(starts, "wm_yr_wk")
 
 
 def weekly_revenue_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue per node on the calendar's Saturday-to-Friday weeks."""
-    return _weekly_panel(Retail.load(spark, data_dir)).select("unique_id", "wm_yr_wk", "week_start", "y")
-
-
-def _monthly_panel(r: Retail) -> DataFrame:
-    prepared = r.prepared_stage().withColumn("_month", F.trunc("date", "MM"))
-    monthly_bottom = prepared.groupBy("unique_id", *tables.LABEL_COLUMNS, "_month").agg(
-        F.coalesce(F.sum("dollar_sales"), F.lit(0.0)).alias("y")
-    )
-    days = prepared.groupBy("_month").agg(F.count_distinct("date").alias("n_days"))
-    panel = hierarchy.aggregate_levels(monthly_bottom, SPEC, time="_month")
-    return panel.join(days, "_month").withColumnRenamed("_month", "ds")
+    weeks = _summed_panel(Retail.load(spark, data_dir), "week")
+    each = weeks.select("unique_id", F.inline(F.arrays_zip("period", "ds", "y")))
+    return each.select("unique_id", F.col("period").cast("bigint").alias("wm_yr_wk"), F.col("ds").alias("week_start"), "y")
 
 
 def monthly_revenue_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per node indexed by month start (partial months kept)."""
-    return _monthly_panel(Retail.load(spark, data_dir)).select("unique_id", "ds", "n_days", "y")
+    months = _summed_panel(Retail.load(spark, data_dir), "trunc(ds, 'MM')")
+    return months.select("unique_id", F.inline(F.arrays_zip(F.col("period").alias("ds"), "n_days", "y")))
 
 
 # ------------------------------------------------------------------- backtest
@@ -473,24 +470,23 @@ def bottom_up_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resampled_backtest(panel: DataFrame, lag: int, season: int, horizon: int, freq: str) -> DataFrame:
     cutoffs = backtest.fold_cutoffs(backtest.panel_span(panel), [lag], freq)
-    train = backtest.with_lags(panel, cutoffs, [lag]).where(F.col("ds") <= F.col("train_end")).drop("train_end")
-    fcst = baselines.seasonal_naive(train, horizon, season, freq)
+    train = until(backtest.with_lags(panel, cutoffs, [lag]), F.col("train_end")).drop("train_end")
+    fcst = baselines.packed_seasonal_naive(train, horizon, season, freq)
     scale = metrics.fold_scales(panel, cutoffs, [lag])
-    out = metrics.error_metrics(fcst, actuals_after(panel, cutoffs), scale)
+    out = metrics.error_metrics(fcst, series_after(panel, cutoffs), scale)
     return out.drop("lag")
 
 
 def monthly_seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six months of yearly seasonal naive forecasts scored at every node."""
-    panel = _monthly_panel(Retail.load(spark, data_dir)).select("unique_id", "ds", "y")
-    return _resampled_backtest(panel, lag=6, season=12, horizon=6, freq="MS")
+    months = _summed_panel(Retail.load(spark, data_dir), "trunc(ds, 'MM')").select("unique_id", F.col("period").alias("ds"), "y")
+    return _resampled_backtest(materialize(months, "months"), lag=6, season=12, horizon=6, freq="MS")
 
 
 def weekly_seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight weeks of yearly (52-week) seasonal naive forecasts scored at every node."""
-    weekly = _weekly_panel(Retail.load(spark, data_dir)).select("unique_id", F.col("week_start").alias("ds"), "y")
-    anchor = "W-SAT"
-    return _resampled_backtest(weekly, lag=8, season=52, horizon=8, freq=anchor)
+    weeks = _summed_panel(Retail.load(spark, data_dir), "week").select("unique_id", "ds", "y")
+    return _resampled_backtest(materialize(weeks, "weeks"), lag=8, season=52, horizon=8, freq="W-SAT")
 
 
 def approx_series_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiercast.operators import backtest, baselines, hierarchy, metrics, prepare
 from hiercast.operators.forecast import fit_folds, fit_forecast, fit_series
-from hiercast.operators.packed import add_changes, after, is_packed, unpack, until
+from hiercast.operators.packed import add_changes, after, is_packed, sum_periods, unpack, until
 from hiercast.operators.smoothing import smooth_seasons
 from hiercast.plans import comparison, corrections, retail
 
@@ -111,6 +111,17 @@ def test_bottom_up_sums_nodes_not_days(spark, sf_small):
     assert plan.index("Generate inline") < plan.index("Aggregate [lag") and fcst.groupBy("lag", "unique_id").count().where("count != 28").isEmpty()
 
 
+def test_periods_are_summed_in_order_of_their_numbers(spark):
+    panel = spark.createDataFrame([("a", [1.0, 2.0, 4.0, 8.0]), ("b", [0.0, 0.0, 0.5, 0.0])], "unique_id string, y array<double>")
+    assert sorted(map(tuple, sum_periods(panel, [0, 1, 1, 0]).collect())) == [("a", [9.0, 6.0]), ("b", [0.0, 0.5])]
+
+
+@pytest.mark.parametrize("job", [retail.weekly_revenue_panel, retail.monthly_revenue_panel])
+def test_weeks_and_months_are_summed_from_whole_series(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "dollar_sales" not in plan
+
+
 def test_changes_are_added_on_their_days_only(spark, panels):
     long, packed = panels
     changes = spark.createDataFrame(
