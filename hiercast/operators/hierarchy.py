@@ -9,6 +9,7 @@ each bottom row once per level and combines map-side, so the hot top nodes
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import chain, product
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiercast.functions.columns import ROLLED_UP, node_id
-from hiercast.operators.packed import unpack
+from hiercast.operators.packed import is_packed, unpack
 from hiercast.operators.positions import with_position
 from hiercast.operators.prepare import DEFAULT_SPEC
 from hiercast.session import ship_package
@@ -218,11 +219,27 @@ def level_catalogue(spark: SparkSession, attributes: DataFrame, spec: list[list[
     )
 
 
+def _sum_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of whole nodes: the sum and the number of values of each level and day."""
+    for batch in batches:
+        day, y = batch["day"].flatten().to_numpy(), batch["y"].flatten().fill_null(0.0).to_numpy()
+        if not len(day):
+            continue
+        first, span = day.min(), int(day.max()) - int(day.min()) + 1
+        cell = np.repeat(batch["level"].to_numpy() * span, batch["day"].value_lengths().to_numpy()) + (day - first)
+        number, sums = np.bincount(cell), np.bincount(cell, weights=y)
+        at = np.flatnonzero(number)
+        yield pa.RecordBatch.from_pydict({"level": at // span, "day": (at % span + first).astype(np.int32), "y": sums[at], "n": number[at]})
+
+
 def coherence_check(panel: DataFrame, total_level: int) -> DataFrame:
     """Per level and date: the level's sum, the total node's value and the node count."""
-    panel = unpack(panel)
-    per_level = panel.groupBy("level", "ds").agg(
-        F.sum("y").alias("level_y"), F.count(F.lit(1)).alias("n_nodes")
-    )
-    total = panel.where(F.col("level") == total_level).select("ds", F.col("y").alias("total_y"))
+    if is_packed(panel):
+        ship_package(panel.sparkSession)
+        nodes = panel.select("level", F.transform("ds", F.unix_date).alias("day"), "y")
+        sums = nodes.mapInArrow(_sum_days, "level long, day int, y double, n long").withColumn("ds", F.date_from_unix_date("day"))
+    else:
+        sums = panel.withColumn("n", F.lit(1))
+    per_level = sums.groupBy("level", "ds").agg(F.sum("y").alias("level_y"), F.sum("n").alias("n_nodes"))
+    total = unpack(panel.where(F.col("level") == total_level)).select("ds", F.col("y").alias("total_y"))
     return per_level.join(total, "ds", "left").select("level", "ds", "level_y", "total_y", "n_nodes")

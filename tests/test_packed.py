@@ -41,6 +41,7 @@ def rounded(df):
     lambda p, cut: metrics.fold_scales(p, cut, [10, 20]),
     lambda p, cut: smooth_seasons(p, 9, 7, keys=["unique_id"]),
     lambda p, cut: fit_forecast(p, "Holt", 4, 7, keys=["unique_id"], fold_keys=[]),
+    lambda p, cut: hierarchy.coherence_check(p, 0),
     lambda p, cut: comparison.squared_scales(p, cut, [10, 20]),
     lambda p, cut: comparison.revenue_weights(p, cut, [10, 20], days=9),
 ])
@@ -111,6 +112,11 @@ def test_bottom_up_sums_nodes_not_days(spark, sf_small):
     assert plan.index("Generate inline") < plan.index("Aggregate [lag") and fcst.groupBy("lag", "unique_id").count().where("count != 28").isEmpty()
 
 
+def test_levels_are_summed_before_their_nodes_are_shuffled(panels):
+    plan = hierarchy.coherence_check(panels[1].where("level = 0"), 11)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[level.*\n.*(Project.*\n.*)?MapInArrow", plan)
+
+
 def test_periods_are_summed_in_order_of_their_numbers(spark):
     panel = spark.createDataFrame([("a", [1.0, 2.0, 4.0, 8.0]), ("b", [0.0, 0.0, 0.5, 0.0])], "unique_id string, y array<double>")
     assert sorted(map(tuple, sum_periods(panel, [0, 1, 1, 0]).collect())) == [("a", [9.0, 6.0]), ("b", [0.0, 0.5])]
