@@ -1,9 +1,9 @@
 """Point-of-sale line feed: dedup, lateness and daily/hourly panels.
 
 A line counts once, as first delivered, and only when that delivery arrived
-within ``late_hours`` of the sale.  One aggregation by ``line_id`` (partial
-aggregation map-side) yields the first delivery of every line, whose fields
-are taken whole, so deliveries that disagree never mix.
+within ``late_hours`` of the sale.  One aggregation by ``line_id`` yields the
+first delivery of every line, whose fields are taken whole, so deliveries that
+disagree never mix.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 LATE_HOURS = 72
 LINE_FIELDS = ["store_id", "item_id", "sold_at", "quantity", "unit_price", "channel", "promo_note"]
+#: What the sums of sales and the late lines need of a line.
+SALE_FIELDS = LINE_FIELDS[:5]
 
 
 def on_time(late_hours: int = LATE_HOURS) -> Column:
@@ -28,18 +30,21 @@ def revenue_expr() -> Column:
     return F.when(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull(), F.col("quantity") * F.col("unit_price"))
 
 
-def _earliest_fields(time: str = "received_at") -> Column:
+def _earliest_fields(fields: list[str] = LINE_FIELDS) -> Column:
     """The line's fields as delivered first (copies at the same instant are identical)."""
-    return F.min_by(F.struct(*LINE_FIELDS), time).alias("_first")
+    return F.min_by(F.struct(*fields), "received_at").alias("_first")
 
 
-def line_partials(rows: DataFrame) -> DataFrame:
-    """Per line in a set of deliveries: earliest arrival, delivery count and the first delivery's fields."""
-    return rows.groupBy("line_id").agg(
+def line_partials(rows: DataFrame, fields: list[str] = LINE_FIELDS) -> DataFrame:
+    """Per line in a set of deliveries: earliest arrival, delivery count and the first delivery's ``fields``.
+
+    Few lines are delivered twice, so combining them before the shuffle would only sort all deliveries once more.
+    """
+    return rows.select("line_id", "received_at", *fields).repartition("line_id").groupBy("line_id").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_deliveries"),
-        _earliest_fields(),
-    ).select("line_id", "received_at", "n_deliveries", *[F.col(f"_first.{c}").alias(c) for c in LINE_FIELDS])
+        _earliest_fields(fields),
+    ).select("line_id", "received_at", "n_deliveries", *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
 def compact_lines(partials: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def compact_lines(partials: DataFrame) -> DataFrame:
 
 
 def line_partials_merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("line_id").agg(
+    return partials.repartition("line_id").groupBy("line_id").agg(
         F.min("received_at").alias("received_at"),
         F.sum("n_deliveries").alias("n_deliveries"),
         _earliest_fields(),
@@ -84,7 +89,7 @@ def daily_series_units(raw: DataFrame, late_hours: int = LATE_HOURS) -> DataFram
 
 def counted_lines(raw: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Each line once, as first delivered, when that delivery was on time."""
-    return line_partials(raw).where(on_time(late_hours)).drop("n_deliveries")
+    return line_partials(raw, SALE_FIELDS).where(on_time(late_hours)).drop("n_deliveries")
 
 
 def daily_units(counted: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _sales_batch_writer(out_dir: str, late_hours: int):
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        first = pos.line_partials(batch).drop("n_deliveries")
+        first = pos.line_partials(batch, pos.SALE_FIELDS).drop("n_deliveries")
         if _exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("epoch") < epoch_id).select("line_id")
             first = first.join(seen, "line_id", "left_anti")

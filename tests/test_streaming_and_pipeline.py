@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hiercast.operators import pos
 from hiercast.plans.pipeline import run_backtest
-from hiercast.sources.tables import POS_LINE_SCHEMA
+from hiercast.sources.tables import POS_LINE_SCHEMA, read_pos_lines
 from hiercast.streaming import pos_stream
 
 
@@ -113,3 +113,9 @@ def test_a_backlog_of_small_files_is_one_batch(spark):
     pos_stream.run_line_table(spark, source, out).awaitTermination()
     assert os.listdir(os.path.join(out, "lines")) == ["epoch=0"]
     assert pos_stream.read_line_table(spark, out).count() == 4
+
+
+def test_deliveries_are_sorted_once(spark, sf_small):
+    lines = pos.line_partials(read_pos_lines(spark, sf_small), pos.SALE_FIELDS)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "promo_note" not in plan
